@@ -37,22 +37,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Operators that cut lineage write there, so it must be a folder every
-    executor can reach.  It is never invented here: a session without one is
-    an error the caller has to fix.
+    executor can reach.  When the session names none, the ``_checkpoints``
+    folder of the session's table warehouse (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used instead.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or object storage) before running this operator"
-        )
-    return found
+    if found:
+        return found
+    wanted = spark.conf.get("spark.checkpoint.dir", None)
+    if not wanted:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        wanted = warehouse.rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(wanted)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
