@@ -32,3 +32,32 @@ def late_files(files: DataFrame, max_delay_micros: int = DAY_MICROS) -> DataFram
     return late.select(
         "path", "kind", "modified_at", "arrived_at", F.floor(delay_micros() / 1_000_000).cast("long").alias("delay_seconds")
     )
+
+
+def late_by_watermark(files: DataFrame, kind: str, allowed_micros: int = DAY_MICROS) -> DataFrame:
+    """First listings of ``kind`` files with a ``late`` flag from an arrival-order watermark.
+
+    Files arrive in ``arrived_at`` order.  The watermark a file meets is the
+    largest ``modified_at`` among files of the kind that arrived strictly
+    earlier; the file is late when it was written more than
+    ``allowed_micros`` before that.  The running maximum runs over the file
+    listing (one row per file), never over the lines.
+    """
+    first = first_listings(files.where(F.col("kind") == kind))
+    arrived = F.unix_micros("arrived_at")
+    earlier = Window.orderBy(arrived).rangeBetween(Window.unboundedPreceding, -1)
+    with_mark = first.withColumn("_mark", F.max(F.unix_micros("modified_at")).over(earlier))
+    late = F.coalesce(F.unix_micros("modified_at") < F.col("_mark") - F.lit(allowed_micros), F.lit(False))
+    return with_mark.select("path", "modified_at", "arrived_at", late.alias("late"))
+
+
+def lines_per_write_day(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
+    """Counted lines per UTC day of their file's write time, late files left out.
+
+    Lines are first counted per file (partial aggregation keeps this to one
+    row per file and task), so only per-file totals meet the file listing.
+    """
+    per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    on_time = late_by_watermark(files, kind).where(~F.col("late"))
+    dated = per_file.join(on_time, "path").select(F.to_date("modified_at").alias("day"), "n")
+    return dated.groupBy("day").agg(F.sum("n").cast("long").alias("lines"))

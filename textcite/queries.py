@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textcite.operators import citations, counts, files, ngrams, ranking, sketches, titles, words
+from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
 from textcite.sources import tables as T
 from textcite.sources.tables import kv_of, lines_of, read_table
 
@@ -83,6 +83,23 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.quantiles(citation_count(spark, folder), "freq", out="in_degree")
 
 
+def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank (damping 0.85) of every id of the citation graph."""
+    return graph.pagerank(graph.citation_edges(kv_of(spark, folder, T.CITATIONS)))
+
+
+def citation_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected component (smallest member id) of every id, ignoring edge direction."""
+    return graph.connected_components(graph.citation_edges(kv_of(spark, folder, T.CITATIONS)))
+
+
+def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation lines per day their file was written, files arriving too late left out."""
+    return files.lines_per_write_day(
+        lines_of(spark, folder, T.CITATIONS), read_table(spark, folder, T.INPUT_FILES), "citations"
+    )
+
+
 # ---------------------------------------------------------------- titles and counts
 
 
