@@ -276,3 +276,19 @@ TFIDF_TOP_TERMS_SQL = f"""WITH {_PAPER_WORDS}, tf AS (
   SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY score DESC, word) AS rank FROM scored
 )
 SELECT paper_id, rank::INTEGER AS rank, word, score FROM ranked WHERE rank <= 5"""
+
+WINDOWED_CITATION_COUNTS_SQL = f"""WITH {_lines("citation_lines", "cl")}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_at, modified_at) AS r
+  FROM input_files WHERE kind = 'citations'
+), first AS (
+  SELECT path, modified_at, arrived_at FROM ranked WHERE r = 1
+), marked AS (
+  SELECT a.path, a.modified_at,
+         (SELECT max(b.modified_at) FROM first b WHERE b.arrived_at < a.arrived_at) AS mark
+  FROM first a
+), on_time AS (
+  SELECT path, modified_at FROM marked
+  WHERE mark IS NULL OR epoch_us(modified_at) >= epoch_us(mark) - 86400000000
+)
+SELECT CAST(on_time.modified_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines
+FROM cl JOIN on_time USING (path) GROUP BY 1"""

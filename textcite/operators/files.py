@@ -59,5 +59,7 @@ def lines_per_write_day(lines: DataFrame, files: DataFrame, kind: str) -> DataFr
     """
     per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     on_time = late_by_watermark(files, kind).where(~F.col("late"))
-    dated = per_file.join(on_time, "path").select(F.to_date("modified_at").alias("day"), "n")
+    # the UTC calendar day, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / DAY_MICROS).cast("int"))
+    dated = per_file.join(on_time, "path").select(day.alias("day"), "n")
     return dated.groupBy("day").agg(F.sum("n").cast("long").alias("lines"))

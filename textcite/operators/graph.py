@@ -50,14 +50,15 @@ def pagerank(
         edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
     )
     base = 1.0 / n
+    # every node sends itself a zero share, so nodes without in-edges keep a row
+    zero_shares = nodes.select(F.col("id").alias("dst"), F.lit(0.0).alias("share"))
     y = materialize(nodes.select("id", F.lit(base).alias("y")))
     for _ in range(max_rounds):
         previous = y
         for _ in range(check_every):
-            flow = y.join(weighted, y["id"] == weighted["src"]).groupBy("dst").agg(F.sum(F.col("y") * F.col("w")).alias("in_flow"))
-            y = nodes.join(flow, nodes["id"] == flow["dst"], "left").select(
-                nodes["id"], (F.lit(base) + F.coalesce(F.col("in_flow"), F.lit(0.0))).alias("y")
-            )
+            shares = y.join(weighted, y["id"] == weighted["src"]).select("dst", (F.col("y") * F.col("w")).alias("share"))
+            flow = shares.unionByName(zero_shares).groupBy("dst").agg(F.sum("share").alias("in_flow"))
+            y = flow.select(F.col("dst").alias("id"), (F.lit(base) + F.col("in_flow")).alias("y"))
         y = materialize(y)
         change = previous.join(y.withColumnRenamed("y", "y_new"), "id").agg(
             F.sum(F.abs(F.col("y_new") - F.col("y"))).alias("change"), F.sum("y_new").alias("total")
