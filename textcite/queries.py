@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
 from textcite.sources import tables as T
+from textcite.sources.lines import kv_pieces, once
 from textcite.sources.tables import kv_of, lines_of, read_table
 
 TOP = 10
@@ -22,7 +23,7 @@ TOP = 10
 
 def citation_count(spark: SparkSession, folder: str) -> DataFrame:
     """In-degree of every cited id over the citation lines."""
-    return citations.citation_count(kv_of(spark, folder, T.CITATIONS))
+    return citations.citation_count(kv_of(spark, folder, T.CITATIONS, ("value",)))
 
 
 def top_cited(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,14 +32,21 @@ def top_cited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_cited_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Titles of the 10 most cited ids, labelled ``title[id]``, with their counts."""
-    title_rows = titles.titles_of(kv_of(spark, folder, T.TITLES))
-    return titles.top_titles(top_cited(spark, folder), title_rows, TOP)
+    """Titles of the 10 most cited ids, labelled ``title[id]``, with their counts.
+
+    The title lines are cut down to the ten ids (a broadcast semi join) before
+    their copies are removed, so the title table is never shuffled whole.
+    """
+    top = top_cited(spark, folder)
+    pieces = kv_pieces(read_table(spark, folder, T.TITLES))
+    wanted = pieces.join(F.broadcast(top.select(F.col("id").alias("value"))), "value", "left_semi")
+    title_rows = titles.titles_of(once(wanted.select("path", "byte_offset", "key", "value")))
+    return titles.top_titles(top, title_rows, TOP)
 
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Number of citation lines made by each citing id."""
-    return citations.out_degree(kv_of(spark, folder, T.CITATIONS))
+    return citations.out_degree(kv_of(spark, folder, T.CITATIONS, ("key",)))
 
 
 def in_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,29 +56,29 @@ def in_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that cite themselves, with the number of such lines."""
-    return citations.self_citations(kv_of(spark, folder, T.CITATIONS))
+    own = "has_tab AND key = value AND key <> ''"
+    return citations.self_citations(kv_of(spark, folder, T.CITATIONS, ("key", "value", "has_tab"), own))
 
 
 def duplicate_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Citation edges listed on more than one line."""
-    return citations.duplicate_citations(kv_of(spark, folder, T.CITATIONS))
+    return citations.duplicate_citations(kv_of(spark, folder, T.CITATIONS, ("key", "value", "has_tab"), "has_tab"))
 
 
 def dangling_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Cited ids without any title line, with their in-degree."""
-    titled = kv_of(spark, folder, T.TITLES).select(F.col("value").alias("id"))
+    titled = kv_of(spark, folder, T.TITLES, ("value",)).select(F.col("value").alias("id"))
     return citations.dangling_citations(citation_count(spark, folder), titled)
 
 
 def uncited_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titled papers that no citation line cites."""
-    title_rows = titles.titles_of(kv_of(spark, folder, T.TITLES))
-    return citations.uncited_titles(title_rows, citation_count(spark, folder))
+    return citations.uncited_titles(_title_rows(spark, folder), citation_count(spark, folder))
 
 
 def canonical_citation_count(spark: SparkSession, folder: str) -> DataFrame:
     """In-degree per numeric id after folding padded and spaced forms."""
-    return citations.canonical_citation_count(kv_of(spark, folder, T.CITATIONS))
+    return citations.canonical_citation_count(kv_of(spark, folder, T.CITATIONS, ("value", "has_tab"), "has_tab"))
 
 
 def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,14 +91,19 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.quantiles(citation_count(spark, folder), "freq", out="in_degree")
 
 
+def _edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    edge = "has_tab AND key <> '' AND value <> '' AND key <> value"
+    return kv_of(spark, folder, T.CITATIONS, ("key", "value", "has_tab"), edge)
+
+
 def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank (damping 0.85) of every id of the citation graph."""
-    return graph.pagerank(graph.citation_edges(kv_of(spark, folder, T.CITATIONS)))
+    return graph.pagerank(graph.citation_edges(_edge_lines(spark, folder)))
 
 
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected component (smallest member id) of every id, ignoring edge direction."""
-    return graph.connected_components(graph.citation_edges(kv_of(spark, folder, T.CITATIONS)))
+    return graph.connected_components(graph.citation_edges(_edge_lines(spark, folder)))
 
 
 def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +117,11 @@ def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _title_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return titles.titles_of(kv_of(spark, folder, T.TITLES))
+    return titles.titles_of(kv_of(spark, folder, T.TITLES, ("key", "value")))
 
 
 def _count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return titles.counts_of(kv_of(spark, folder, T.COUNTS))
+    return titles.counts_of(kv_of(spark, folder, T.COUNTS, ("key", "value")))
 
 
 def join_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,29 +136,29 @@ def pair_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Ids carrying more than one distinct title (title lines with a tab only)."""
-    with_tab = kv_of(spark, folder, T.TITLES).where("has_tab")
+    with_tab = kv_of(spark, folder, T.TITLES, ("key", "value"), "has_tab")
     return titles.conflicting_titles(titles.titles_of(with_tab))
 
 
 def titles_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct titles, shortest first, with their positions."""
-    return titles.titles_by_length(_title_rows(spark, folder))
+    return titles.titles_by_length(kv_of(spark, folder, T.TITLES, ("key",)).select(F.col("key").alias("title")))
 
 
 def validate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every count line strictly parsed, with a validity flag."""
-    return counts.parse_counts(kv_of(spark, folder, T.COUNTS))
+    return counts.parse_counts(kv_of(spark, folder, T.COUNTS, ("key", "value")))
 
 
 def sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of the valid counts of each item of the count snapshot."""
-    return ranking.sum_by_key(counts.valid_counts(kv_of(spark, folder, T.COUNTS)), "item", "freq")
+    return ranking.sum_by_key(counts.valid_counts(kv_of(spark, folder, T.COUNTS, ("key", "value"))), "item", "freq")
 
 
 def top_n(spark: SparkSession, folder: str, n: int = TOP) -> DataFrame:
     """The n rows with the largest valid count, items not summed."""
     ranking.check_n(n)
-    return ranking.top_n(counts.valid_counts(kv_of(spark, folder, T.COUNTS)), "item", "freq", n)
+    return ranking.top_n(counts.valid_counts(kv_of(spark, folder, T.COUNTS, ("key", "value"))), "item", "freq", n)
 
 
 def top_n_summed(spark: SparkSession, folder: str, n: int = TOP) -> DataFrame:
@@ -170,7 +183,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_kv(spark: SparkSession, folder: str) -> DataFrame:
     """The citation lines split at the first tab into key and value."""
-    return kv_of(spark, folder, T.CITATIONS).select("path", "byte_offset", "key", "value")
+    return kv_of(spark, folder, T.CITATIONS, ("key", "value"))
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,17 +247,21 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _papers(spark: SparkSession, folder: str) -> DataFrame:
-    return kv_of(spark, folder, T.PAPERS)
+    return kv_of(spark, folder, T.PAPERS, ("key", "value"))
+
+
+def _abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    return kv_of(spark, folder, T.PAPERS, ("value",))
 
 
 def trigram_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per trigram occurrence in the abstract lines."""
-    return ngrams.trigram_occurrences(_papers(spark, folder))
+    return ngrams.trigram_occurrences(_abstracts(spark, folder))
 
 
 def trigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each trigram of the abstract lines."""
-    return ngrams.trigram_count(_papers(spark, folder))
+    return ngrams.trigram_count(_abstracts(spark, folder))
 
 
 def top_trigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +271,7 @@ def top_trigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def ngram_count(spark: SparkSession, folder: str, n: int = ngrams.DEFAULT_N) -> DataFrame:
     """Occurrences of each word n-gram (default bigrams) of the abstract lines."""
-    return ngrams.ngram_count(_papers(spark, folder), n)
+    return ngrams.ngram_count(_abstracts(spark, folder), n)
 
 
 def next_word(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,17 +65,33 @@ def split_line_breaks(rows: DataFrame) -> DataFrame:
     return split.select("path", "byte_offset", no_bom.alias("line"))
 
 
+def line_pieces(raw: DataFrame) -> DataFrame:
+    """Visible rows with the CR and byte-order-mark rules applied, copies still present.
+
+    Every step is a per-row function, so two copies of a row give identical
+    lines; callers may filter and project first and only then remove copies
+    with ``once``, which keeps the de-duplicating shuffle as narrow as the
+    query allows.
+    """
+    return split_line_breaks(raw.select("path", "byte_offset", "line").where(~is_hidden(F.col("path"))))
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """Each line once: ``rows`` must carry ``path`` and ``byte_offset``.
+
+    Copies share path, offset and text, so a distinct over all columns equals
+    one over the key and stays a hash aggregation; partial aggregation before
+    the shuffle collapses a heavily copied line to one row per input task.
+    """
+    return rows.distinct()
+
+
 def visible_lines(raw: DataFrame) -> DataFrame:
     """Lines of a line table as a directory reader returns them.
 
     Output columns: ``path``, ``byte_offset``, ``line``; one row per line.
-    Copies of a row share path, offset and text, so de-duplicating on all
-    three is the same as on the key and keeps the aggregation hash-based.
-    Partial aggregation before the shuffle collapses a heavily copied line to
-    at most one row per input partition.
     """
-    rows = raw.select("path", "byte_offset", "line").where(~is_hidden(F.col("path"))).distinct()
-    return split_line_breaks(rows)
+    return once(line_pieces(raw))
 
 
 def kv_columns(line: Column) -> tuple[Column, Column, Column]:
@@ -91,15 +107,30 @@ def kv_columns(line: Column) -> tuple[Column, Column, Column]:
 
 
 def split_kv(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Add ``key``, ``value`` and ``has_tab`` to visible lines."""
+    """Add ``key``, ``value`` and ``has_tab`` to lines."""
     key, value, has_tab = kv_columns(F.col("line"))
     cols = ["path", "byte_offset"] + (["line"] if keep_line else [])
     return lines.select(*cols, key.alias("key"), value.alias("value"), has_tab.alias("has_tab"))
 
 
-def visible_kv(raw: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Visible lines of a line table split at the first tab.
+KV_COLUMNS = ("key", "value", "has_tab")
+
+
+def kv_pieces(raw: DataFrame) -> DataFrame:
+    """``line_pieces`` split at the first tab, copies still present."""
+    return split_kv(line_pieces(raw), keep_line=True)
+
+
+def visible_kv(
+    raw: DataFrame, columns: tuple[str, ...] = KV_COLUMNS, where: Column | str | None = None
+) -> DataFrame:
+    """Visible lines of a line table split at the first tab, each line once.
 
-    Columns: ``path``, ``byte_offset``, [``line``,] ``key``, ``value``, ``has_tab``.
+    Output: ``path``, ``byte_offset`` and ``columns`` (any of ``line``,
+    ``key``, ``value``, ``has_tab``).  ``where`` filters lines before copies
+    are removed, and only the named columns travel through that shuffle.
     """
-    return split_kv(visible_lines(raw), keep_line=keep_line)
+    rows = kv_pieces(raw)
+    if where is not None:
+        rows = rows.where(where)
+    return once(rows.select("path", "byte_offset", *columns))

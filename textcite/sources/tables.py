@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from textcite.sources.lines import visible_kv, visible_lines
+from textcite.sources.lines import KV_COLUMNS, visible_kv, visible_lines
 
 CORPUS = "corpus_lines"
 PAPERS = "paper_lines"
@@ -32,6 +32,12 @@ def lines_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return visible_lines(read_table(spark, folder, name))
 
 
-def kv_of(spark: SparkSession, folder: str, name: str, keep_line: bool = False) -> DataFrame:
-    """Visible lines of a line table split at the first tab."""
-    return visible_kv(read_table(spark, folder, name), keep_line=keep_line)
+def kv_of(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    columns: tuple[str, ...] = KV_COLUMNS,
+    where: Column | str | None = None,
+) -> DataFrame:
+    """Visible lines of a line table split at the first tab: path, byte_offset and ``columns``."""
+    return visible_kv(read_table(spark, folder, name), columns, where)
