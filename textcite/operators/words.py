@@ -51,14 +51,17 @@ def word_count_by_file(lines: DataFrame, text: str = "line") -> DataFrame:
     return words(lines, text, keep=("path",)).groupBy("path", "word").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def word_stats_by_file(lines: DataFrame, text: str = "line") -> DataFrame:
+def word_stats_by_file(lines: DataFrame, text_lines: DataFrame | None = None, text: str = "line") -> DataFrame:
     """Per file: ``lines``, ``total_words`` and ``unique_words``.
 
-    Both sides are aggregated by path before they meet, so the join sees one
-    row per file on each side.
+    ``lines`` gives the line count; words come from ``text_lines`` when given
+    (rows whose words equal those of the lines, such as ``text_rows``).  Both
+    sides are aggregated by path before they meet, so the join sees one row
+    per file on each side.
     """
     per_file_lines = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    per_file_words = word_count_by_file(lines, text).groupBy("path").agg(
+    source = lines if text_lines is None else text_lines
+    per_file_words = word_count_by_file(source, text).groupBy("path").agg(
         F.sum("freq").alias("total_words"), F.count(F.lit(1)).alias("unique_words")
     )
     joined = per_file_lines.join(per_file_words, "path", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
 from textcite.sources import tables as T
-from textcite.sources.lines import kv_pieces, once
+from textcite.sources.lines import kv_pieces, once, text_rows
 from textcite.sources.tables import kv_of, lines_of, read_table
 
 TOP = 10
@@ -198,6 +198,11 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
     return lines_of(spark, folder, T.CORPUS)
 
 
+def _corpus_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows for counting words: CR is a word delimiter, so rows need no line split."""
+    return text_rows(read_table(spark, folder, T.CORPUS))
+
+
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word occurrence of the corpus."""
     return words.word_occurrences(_corpus(spark, folder))
@@ -205,7 +210,7 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-cased word of the corpus."""
-    return words.word_count(_corpus(spark, folder))
+    return words.word_count(_corpus_text(spark, folder))
 
 
 def word_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,22 +225,22 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word within each corpus file."""
-    return words.word_count_by_file(_corpus(spark, folder))
+    return words.word_count_by_file(_corpus_text(spark, folder))
 
 
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most frequent words of each corpus file."""
-    return words.top_words_per_file(_corpus(spark, folder), TOP)
+    return words.top_words_per_file(_corpus_text(spark, folder), TOP)
 
 
 def word_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, word occurrences and distinct words of each corpus file."""
-    return words.word_stats_by_file(_corpus(spark, folder))
+    return words.word_stats_by_file(_corpus(spark, folder), _corpus_text(spark, folder))
 
 
 def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct words of the corpus."""
-    return sketches.approx_distinct(words.words(_corpus(spark, folder)), "word", "unique_words_estimate")
+    return sketches.approx_distinct(words.words(_corpus_text(spark, folder)), "word", "unique_words_estimate")
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:

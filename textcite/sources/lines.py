@@ -94,6 +94,21 @@ def visible_lines(raw: DataFrame) -> DataFrame:
     return once(line_pieces(raw))
 
 
+def text_rows(raw: DataFrame) -> DataFrame:
+    """Stored rows, each once, as text for a tokenizer that treats CR as a delimiter.
+
+    Splitting a row at its CRs changes line boundaries and offsets but not the
+    tokens of a tokenizer for which CR is a delimiter, so word counts can skip
+    the per-row split; only the byte-order mark at a file's start is removed.
+    Output: ``path``, ``byte_offset``, ``line``.
+    """
+    rows = once(raw.select("path", "byte_offset", "line").where(~is_hidden(F.col("path"))))
+    no_bom = F.when(
+        (F.col("byte_offset") == 0) & F.col("line").startswith(BOM), F.expr("substring(line, 2)")
+    ).otherwise(F.col("line"))
+    return rows.select("path", "byte_offset", no_bom.alias("line"))
+
+
 def kv_columns(line: Column) -> tuple[Column, Column, Column]:
     """(key, value, has_tab) for a ``key TAB value`` line split at its first tab.
 

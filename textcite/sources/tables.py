@@ -24,7 +24,22 @@ INPUT_FILES = "input_files"
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a dataset folder."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spread_small_input(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer input splits than the cluster has cores.
+
+    A table stored as one Parquet row group is read by one task, which would
+    then do all per-row work before the first shuffle alone.  Such inputs are
+    hash-partitioned by their row key first; tables with enough splits (any
+    large table) are returned untouched, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    keys = [c for c in ("path", "byte_offset") if c in df.columns] or df.columns[:1]
+    return df.repartition(cores, *keys)
 
 
 def lines_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
