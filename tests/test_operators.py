@@ -185,6 +185,12 @@ def test_titles_by_length(spark):
     assert got == [("", 1), ("hi", 2), ("hello", 3), ("abcdefg", 4), ("Hello World", 5)]
 
 
+def test_sort_by_length(spark):
+    df = spark.createDataFrame([("hello",), ("Hello World",), ("hi",), ("abcdefg",)], "value string")
+    got = [r.value for r in ranking.sort_by_length(df, "value").collect()]
+    assert got == ["hi", "hello", "abcdefg", "Hello World"]
+
+
 def test_positions_span_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).cast("string").alias("title")).repartition(7)
     got = titles.titles_by_length(df).collect()

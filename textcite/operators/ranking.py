@@ -57,6 +57,11 @@ def ascending(top: DataFrame, item: str = "item", freq: str = "freq") -> DataFra
     return top.orderBy(F.col(freq).asc(), F.col(item).asc())
 
 
+def sort_by_length(df: DataFrame, col: str) -> DataFrame:
+    """Rows ordered by the length of ``col`` in code points, shortest first, ties by value."""
+    return df.orderBy(F.char_length(col).asc(), F.col(col).asc())
+
+
 def with_positions(df: DataFrame, order: list, pos: str = "pos") -> DataFrame:
     """Add a 1-based position in the global order given by ``order``.
 
