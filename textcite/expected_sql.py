@@ -292,3 +292,17 @@ WINDOWED_CITATION_COUNTS_SQL = f"""WITH {_lines("citation_lines", "cl")}, ranked
 )
 SELECT CAST(on_time.modified_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines
 FROM cl JOIN on_time USING (path) GROUP BY 1"""
+
+KV_ROUNDTRIP_SQL = f"WITH {_COUNTS} SELECT key, value FROM cnt"
+
+MOST_CITED_TITLES_REPORT_SQL = f"""WITH {_CITATION_COUNTS}, {_TITLES},
+top AS (SELECT id, freq FROM cc ORDER BY freq DESC, id LIMIT 10), tagged AS (
+  SELECT value AS id, key AS t, NULL AS c FROM tit
+  UNION ALL
+  SELECT id, NULL AS t, CAST(freq AS VARCHAR) AS c FROM top
+), g AS (
+  SELECT id, count(*) AS n, max(t) AS title, max(c) AS cnt FROM tagged GROUP BY id
+)
+SELECT CASE WHEN title IS NULL THEN '' ELSE title || '[' || id || ']' END AS label,
+       coalesce(cnt, '') AS value
+FROM g WHERE n = 2"""
