@@ -109,11 +109,14 @@ def tfidf_top_terms(docs: DataFrame, n: int = 5, key: str = "key", text: str = "
 
     tf is the occurrences of a word in the document, df the documents holding
     it, N the documents with at least one word; score = tf * ln(N / df).
-    N reaches every row as a scalar subquery, evaluated once.
+    df and N are both computed from the same (document, word) counts and
+    keep reading their ``tf`` column, so the three uses share one plan below
+    the count and Spark reuses its shuffle instead of tokenizing three times;
+    N reaches every row as a scalar subquery.
     """
     tf = words(docs, text, keep=(key,)).groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tf.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    df = tf.groupBy("word").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
+    n_docs = tf.groupBy(key).agg(F.max("tf").alias("_m")).agg(F.count(F.lit(1))).scalar()
     scored = tf.join(df, "word").select(
         F.col(key).alias("paper_id"),
         "word",
