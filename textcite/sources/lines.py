@@ -41,28 +41,24 @@ def _strip_final_cr(line: Column) -> Column:
 def split_line_breaks(rows: DataFrame) -> DataFrame:
     """Apply the CR and byte-order-mark rules to ``(path, byte_offset, line)`` rows.
 
-    Rows without an inner CR (nearly all of them) pass through a one-element
-    array; only rows that hold one pay for the offset arithmetic.
+    Rows without an inner CR (nearly all of them) explode a one-element
+    array and keep their offset; only the pieces after an inner CR pay for
+    the offset arithmetic.
     """
     body = rows.select("path", "byte_offset", _strip_final_cr(F.col("line")).alias("line"))
     parts = F.split(F.col("line"), CR, -1)
-
-    def piece(part: Column, index: Column) -> Column:
-        # bytes before this piece: every earlier piece plus its one-byte CR
-        before = F.aggregate(
-            F.slice(parts, 1, index), F.lit(0).cast("long"), lambda acc, p: acc + F.octet_length(p) + 1
-        )
-        return F.struct((F.col("byte_offset") + before).alias("byte_offset"), part.alias("line"))
-
-    pieces = F.when(
-        F.instr(F.col("line"), CR) == 0,
-        F.array(F.struct(F.col("byte_offset").alias("byte_offset"), F.col("line").alias("line"))),
-    ).otherwise(F.transform(parts, piece))
-    split = body.select("path", F.inline(pieces))
+    pieces = F.when(F.instr(F.col("line"), CR) == 0, F.array(F.col("line"))).otherwise(parts)
+    exploded = body.select("path", "byte_offset", "line", F.posexplode(pieces).alias("_i", "_piece"))
+    # bytes before piece i: every earlier piece plus its one-byte CR
+    before = F.aggregate(
+        F.slice(parts, 1, F.col("_i")), F.lit(0).cast("long"), lambda acc, p: acc + F.octet_length(p) + 1
+    )
+    offset = F.when(F.col("_i") == 0, F.col("byte_offset")).otherwise(F.col("byte_offset") + before)
+    placed = exploded.select("path", offset.alias("byte_offset"), F.col("_piece").alias("line"))
     no_bom = F.when(
         (F.col("byte_offset") == 0) & F.col("line").startswith(BOM), F.expr("substring(line, 2)")
     ).otherwise(F.col("line"))
-    return split.select("path", "byte_offset", no_bom.alias("line"))
+    return placed.select("path", "byte_offset", no_bom.alias("line"))
 
 
 def line_pieces(raw: DataFrame) -> DataFrame:
