@@ -1,0 +1,126 @@
+"""Per-day line counts over arriving files, dropping files that come too late.
+
+Files arrive one after another.  The watermark a file meets is the largest
+write time (``modified_at``) of the files that arrived before it; a file
+written more than the allowed delay before that watermark is late and its
+lines are not counted.  Counts are kept per UTC day of the write time.
+
+The stream carries one row per file arrival (``line`` NULL) and one row per
+line of that file.  Every micro-batch goes through ``foreachBatch``:
+
+* files are ordered by arrival inside the batch and checked against the
+  running watermark (the stored maximum, then the earlier files of the batch);
+* files seen in an earlier batch (a second listing) are ignored;
+* lines are counted per file (copies removed) and added to their day;
+* a day whose end lies before ``watermark - delay`` can no longer change: it
+  is written to the output and dropped from the state, so the state holds only
+  the days that can still change, the watermark and the files already seen.
+
+State and output are written per batch id (``batch=<id>`` folders,
+overwritten on replay), so a restarted query neither loses nor doubles work.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from textcite.sources import fs
+from textcite.sources.lines import is_hidden, line_pieces, once
+
+DAY_MICROS = 24 * 3600 * 1_000_000
+STATE_SCHEMA = "kind string, day date, lines bigint, path string, mark bigint"
+
+
+def _day(micros: F.Column) -> F.Column:
+    return F.date_from_unix_date(F.floor(micros / DAY_MICROS).cast("int"))
+
+
+def _latest(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    if not fs.exists(spark, folder):
+        return None
+    stored = spark.read.parquet(folder).where(F.col("batch") < before)
+    last = stored.agg(F.max("batch")).scalar()
+    found = stored.where(F.col("batch") == last).drop("batch")
+    return found if found.take(1) else None
+
+
+def _update(batch: DataFrame, batch_id: int, out: str, state_dir: str, allowed: int) -> None:
+    spark = batch.sparkSession
+    state = _latest(spark, state_dir, batch_id)
+    if state is None:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    seen = state.where("kind = 'file'").select("path")
+    open_days = state.where("kind = 'day'").select("day", "lines")
+    old_mark = state.where("kind = 'mark'").agg(F.max("mark")).first()[0]
+
+    arrivals = batch.where(F.col("line").isNull()).select(
+        "path", F.unix_micros("modified_at").alias("mod"), F.unix_micros("arrived_at").alias("arr")
+    )
+    first = arrivals.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("path").orderBy("arr", "mod"))
+    ).where("_r = 1").drop("_r")
+    new_files = first.join(seen, "path", "left_anti")
+    # watermark seen by each file: stored maximum, then files of this batch that arrived earlier
+    earlier = Window.orderBy("arr").rangeBetween(Window.unboundedPreceding, -1)
+    marked = new_files.withColumn("_mark", F.greatest(F.max("mod").over(earlier), F.lit(old_mark)))
+    on_time = marked.where(F.col("_mark").isNull() | (F.col("mod") >= F.col("_mark") - F.lit(allowed)))
+
+    lines = batch.where(F.col("line").isNotNull() & ~is_hidden(F.col("path")))
+    per_file = once(line_pieces(lines).select("path", "byte_offset")).groupBy("path").count()
+    added = per_file.join(on_time, "path").groupBy(_day(F.col("mod")).alias("day")).agg(F.sum("count").alias("lines"))
+    days = open_days.unionByName(added).groupBy("day").agg(F.sum("lines").cast("long").alias("lines"))
+
+    marks = [m for m in (old_mark, new_files.agg(F.max("mod")).first()[0]) if m is not None]
+    mark = max(marks) if marks else None
+    if mark is None:
+        final = days.limit(0)
+        still_open = days
+    else:
+        cut_day = _day(F.lit(mark - allowed))
+        final = days.where(F.col("day") < cut_day)
+        still_open = days.where(F.col("day") >= cut_day)
+    final.write.mode("overwrite").parquet(fs.join(out, f"batch={batch_id}"))
+
+    next_state = (
+        still_open.select(F.lit("day").alias("kind"), "day", "lines", F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("mark"))
+        .unionByName(
+            seen.unionByName(new_files.select("path")).distinct().select(
+                F.lit("file").alias("kind"), F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("lines"),
+                "path", F.lit(None).cast("long").alias("mark"),
+            )
+        )
+        .unionByName(
+            spark.createDataFrame([("mark", None, None, None, mark)], STATE_SCHEMA)
+        )
+    )
+    next_state.write.mode("overwrite").parquet(fs.join(state_dir, f"batch={batch_id}"))
+
+
+def start_daily_counts(
+    stream: DataFrame, out: str, state_dir: str, checkpoint: str, allowed_micros: int = DAY_MICROS
+) -> StreamingQuery:
+    """Start the per-day counter over a stream of file arrivals and their lines.
+
+    ``stream`` columns: ``path``, ``byte_offset``, ``line`` (NULL on the
+    arrival row), ``modified_at``, ``arrived_at``.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _update(batch, batch_id, out, state_dir, allowed_micros)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def daily_counts(spark: SparkSession, out: str, state_dir: str) -> DataFrame:
+    """All days so far: the finished days written out plus the open days in the latest state."""
+    finished = spark.read.parquet(out).select("day", "lines") if fs.exists(spark, out) else None
+    last = _latest(spark, state_dir, 1 << 62)
+    open_days = last.where("kind = 'day'").select("day", "lines") if last is not None else None
+    parts = [p for p in (finished, open_days) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "day date, lines bigint")
+    result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return result.where("lines > 0")
