@@ -143,3 +143,13 @@ def test_title_join_job(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     jobs.title_join_job(spark, t, c, out)
     assert sorted(sum(part_lines(out), [])) == sorted(["Alpha[1]\t12", "Eps[7]\tn/a", "Gamma[4]\t", "\t8"])
+
+
+def test_validate_counts_job_quarantines_bad_lines(spark, scratch_dir):
+    # made-up count lines, several deliberately malformed
+    src = write_files(os.path.join(scratch_dir, "counts"), {"c": b"a\t5\nb\t 4\nc\t+7\nd\t5.0\ne\tx\t3\nf\t007\n"})
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    parsed = jobs.validate_counts_job(spark, src, quarantine)
+    got = sorted((r.item, r.freq, r.valid) for r in parsed.collect())
+    assert got == [("a", 5, True), ("b", None, False), ("c", 7, True), ("d", None, False), ("e", None, False), ("f", 7, True)]
+    assert sorted(sum(part_lines(quarantine), [])) == ["b\t 4", "d\t5.0", "e\tx\t3"]

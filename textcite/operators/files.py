@@ -11,10 +11,11 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 def first_listings(files: DataFrame) -> DataFrame:
     """One row per path: its earliest listing (smallest arrival, then write time).
 
-    A path is listed a handful of times at most, so the window groups are tiny.
+    A grouped minimum over (arrival, write time, kind) rather than a window, so
+    a path listed very many times is reduced before the shuffle.
     """
-    order = Window.partitionBy("path").orderBy(F.col("arrived_at").asc(), F.col("modified_at").asc())
-    return files.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r")
+    first = files.groupBy("path").agg(F.min(F.struct("arrived_at", "modified_at", "kind")).alias("_f"))
+    return first.select("path", "_f.kind", "_f.modified_at", "_f.arrived_at")
 
 
 def delay_micros() -> F.Column:

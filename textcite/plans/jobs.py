@@ -30,6 +30,7 @@ from textcite.functions.tokens import strict_long
 from textcite.operators import citations, ngrams, ranking, titles, words
 from textcite.session import materialize
 from textcite.sources import fs
+from textcite.sources.lines import kv_columns
 from textcite.sources.text_files import (
     kv_line,
     read_kv_folder,
@@ -144,6 +145,22 @@ def top_n_job(spark: SparkSession, in_dir: str, out: str, n: int = 10) -> None:
     write_kv_single(top, "item", "freq", out, _ascending("item"))
 
 
+def validate_counts_job(spark: SparkSession, in_dir: str, quarantine_out: str) -> DataFrame:
+    """Strictly parse an ``item TAB count`` folder and quarantine the lines that fail.
+
+    Invalid lines are written unchanged to ``quarantine_out`` (which must not
+    exist); returns every line parsed: ``path``, ``item``, ``freq`` (NULL when
+    invalid) and ``valid``.
+    """
+    lines = read_text_lines(spark, in_dir)
+    key, value, _ = kv_columns(F.col("line"))
+    freq = strict_long(value)
+    parsed = lines.select("path", "line", key.alias("item"), freq.alias("freq"))
+    parsed = parsed.withColumn("valid", F.col("freq").isNotNull())
+    parsed.where(~F.col("valid")).select(F.col("line").alias("value")).write.mode("errorifexists").text(quarantine_out)
+    return parsed.drop("line")
+
+
 def title_join_job(spark: SparkSession, titles_dir: str, counts_dir: str, out: str) -> None:
     """Join a title folder and a count folder by the two-line rule into ``label TAB value`` lines."""
     title_rows = titles.titles_of(read_kv_folder(spark, titles_dir))
@@ -169,7 +186,7 @@ def most_cited_titles_job(
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one text or citation batch job.")
     parser.add_argument("job", choices=["word_count", "word_count_sharded", "trigram", "citation", "top_n",
-                                        "title_join", "top_words", "most_cited_titles"])
+                                        "title_join", "top_words", "most_cited_titles", "validate_counts"])
     parser.add_argument("paths", nargs="+", help="input folder(s), then output folder(s)")
     parser.add_argument("-n", type=int, default=10, help="top-N size (default 10)")
     parser.add_argument("--shards", type=int, default=2)
@@ -192,6 +209,9 @@ def main(argv: list[str] | None = None) -> None:
         title_join_job(spark, p[0], p[1], p[2])
     elif args.job == "top_words":
         result = top_words_job(spark, p[0], p[1], p[2], args.n)
+    elif args.job == "validate_counts":
+        parsed = validate_counts_job(spark, p[0], p[1])
+        result = {"lines": parsed.count(), "invalid": parsed.where(~F.col("valid")).count()}
     elif args.job == "most_cited_titles":
         most_cited_titles_job(spark, p[0], p[1], p[2], p[3], args.n)
     if result is not None:
