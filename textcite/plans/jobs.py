@@ -12,6 +12,7 @@ its own earlier run).  A failure raises, so ``spark-submit`` exits non-zero.
 * ``title_join``         title and count folders -> ``title[id] TAB count`` by the two-line rule
 * ``top_words``          word_count, then top_n over its output
 * ``most_cited_titles``  citation, then title_join of all titles against ``out/topN``
+* ``validate_counts``    ``item TAB count`` folder -> strict parse, bad lines to a quarantine folder
 
 Count tables are kept once in memory-and-disk storage while both the full
 counts and the top-N list are written, so the input is read a single time.
