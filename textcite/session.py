@@ -37,13 +37,14 @@ def build_session(
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
-    Shuffles start with about one partition per 128 MB of input (at least
-    three per core) and adaptive execution merges small ones; input splits
+    Shuffles start with about one partition per 512 MB of input, at least
+    three per core and at most 200,000 (beyond that the map-by-reduce block
+    count, not the data, dominates); adaptive execution merges small ones; input splits
     are 256 MB; joins broadcast only sides measured below 64 MB at run time;
     a partition five times the median and above 256 MB counts as skewed and is
     split; streaming state lives in RocksDB so large key sets spill to disk.
     """
-    partitions = max(3 * total_cores, input_bytes // (128 << 20))
+    partitions = min(max(3 * total_cores, input_bytes // (512 << 20)), 200_000)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
