@@ -28,7 +28,9 @@ def test_no_python_in_plans(spark, sf0001, name):
 
 def test_title_side_is_cut_before_its_shuffle(spark, sf0001):
     text = plan_text(Q.top_cited_titles(spark, sf0001))
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "BroadcastHashJoin" in text
+    # the only shuffle of the title side comes after the join with the ten ids
+    assert text.count("TakeOrderedAndProject") == 1
 
 
 def test_input_files_scan_reads_only_needed_columns(spark, sf0001):

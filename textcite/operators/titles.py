@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from textcite.functions.tokens import label
 from textcite.operators.ranking import with_positions
 
-# Source tags of the two inputs of the pair join.
-TITLE_SIDE = 1
-COUNT_SIDE = 2
+# Largest ranked side that is broadcast to every task; larger ones are joined by shuffle.
+BROADCAST_ROWS = 10_000
 
 
 def titles_of(title_kv: DataFrame) -> DataFrame:
@@ -62,11 +61,11 @@ def top_titles(top: DataFrame, titles: DataFrame, top_rows_bound: int) -> DataFr
     """Label the rows of a top-N table (``id``, ``freq``) with their titles.
 
     The top side has at most ``top_rows_bound`` rows, a bound fixed by the
-    ranking itself, so it is broadcast and the title table is never shuffled.
+    ranking itself.  Up to ``BROADCAST_ROWS`` it is broadcast and the title
+    table is never shuffled; beyond that the join is left to the planner.
     """
-    if top_rows_bound > 10_000:
-        raise ValueError("the ranked side is only broadcast when it is small")
-    joined = titles.join(F.broadcast(top), "id", "inner")
+    ranked = F.broadcast(top) if top_rows_bound <= BROADCAST_ROWS else top
+    joined = titles.join(ranked, "id", "inner")
     return joined.select(label(F.col("title"), F.col("id")).alias("label"), "freq")
 
 

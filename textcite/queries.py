@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textcite.functions.tokens import label
 from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
 from textcite.sources import tables as T
 from textcite.sources.lines import kv_pieces, once, text_rows
@@ -34,14 +35,14 @@ def top_cited(spark: SparkSession, folder: str) -> DataFrame:
 def top_cited_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles of the 10 most cited ids, labelled ``title[id]``, with their counts.
 
-    The title lines are cut down to the ten ids (a broadcast semi join) before
-    their copies are removed, so the title table is never shuffled whole.
+    The title lines meet the ten ids in a broadcast join (ten rows, bounded by
+    the ranking) before their copies are removed, so the title table is never
+    shuffled whole.
     """
-    top = top_cited(spark, folder)
+    top = top_cited(spark, folder).withColumnRenamed("id", "value")
     pieces = kv_pieces(read_table(spark, folder, T.TITLES))
-    wanted = pieces.join(F.broadcast(top.select(F.col("id").alias("value"))), "value", "left_semi")
-    title_rows = titles.titles_of(once(wanted.select("path", "byte_offset", "key", "value")))
-    return titles.top_titles(top, title_rows, TOP)
+    matched = once(pieces.join(F.broadcast(top), "value").select("path", "byte_offset", "key", "value", "freq"))
+    return matched.select(label(F.col("key"), F.col("value")).alias("label"), "freq")
 
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
