@@ -237,3 +237,18 @@ def test_count_reconciliation(spark):
     computed = spark.createDataFrame([("1", 3), ("2", 6), ("3", 2)], "id string, freq bigint")
     got = sorted(citations.count_reconciliation(stored, computed).collect(), key=lambda r: r.id)
     assert [tuple(r) for r in got] == [("2", 5, 6), ("3", None, 2), ("4", 1, None)]
+
+
+@pytest.mark.parametrize("share", [0.05, 0.01])
+def test_heavy_hitters_match_exact_threshold(spark, share):
+    import random
+
+    from textcite.operators import sketches
+
+    rng = random.Random(5)
+    # skewed made-up item stream: a few very common items and a long tail
+    items = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)]
+    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(6)
+    got = dict(sketches.heavy_hitters_bounded(df, "word", share).collect())
+    expected = {w: c for w, c in Counter(items).items() if c >= share * len(items)}
+    assert got == expected and expected

@@ -246,7 +246,7 @@ def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words making up at least 0.1% of all word occurrences, with their counts."""
-    return sketches.heavy_hitters(word_count(spark, folder), "word", 0.001)
+    return sketches.heavy_hitters_bounded(words.words(_corpus_text(spark, folder)), "word", 0.001)
 
 
 # ---------------------------------------------------------------- abstracts
@@ -287,7 +287,7 @@ def next_word(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_trigrams(spark: SparkSession, folder: str) -> DataFrame:
     """Trigrams making up at least 0.05% of all trigram occurrences."""
-    return sketches.heavy_hitters(trigram_count(spark, folder), "trigram", 0.0005)
+    return sketches.heavy_hitters_bounded(ngrams.trigram_occurrences(_abstracts(spark, folder)), "trigram", 0.0005)
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
