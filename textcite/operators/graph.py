@@ -10,11 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textcite.operators.ranking import with_positions
 from textcite.session import materialize
 
 DAMPING = 0.85
 
 
+def dense_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the nodes of ``edges`` (``src``, ``dst``) 1..N in code-point order of their ids.
+
+    Returns the numbered edges (``src``, ``dst`` as longs) and the mapping
+    (``id``, ``node``).  The loops below then join and aggregate on longs,
+    and because the numbering keeps the id order, "smallest id" is "smallest
+    number".
+    """
+    ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    mapping = materialize(with_positions(ids, [F.col("id").asc()], "node"))
+    src = mapping.select(F.col("id").alias("src"), F.col("node").alias("s"))
+    dst = mapping.select(F.col("id").alias("dst"), F.col("node").alias("d"))
+    numbered = edges.join(src, "src").join(dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+    return materialize(numbered), mapping
+
+
 def citation_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``src -> dst`` pairs of lines with a tab, both ids non-empty, no self-citations."""
     kept = edges.where(F.col("has_tab") & (F.col("key") != "") & (F.col("value") != "") & (F.col("key") != F.col("value")))
@@ -40,11 +57,11 @@ def pagerank(
     since the previous checkpoint is measured; the loop ends when it falls
     below ``tolerance`` times sum(y).
     """
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = materialize(nodes)
+    edges, mapping = dense_ids(edges)
+    nodes = mapping.select(F.col("node").alias("id"))
     n = nodes.count()
     if n == 0:
-        return nodes.select("id", F.lit(0.0).alias("rank"))
+        return mapping.select("id", F.lit(0.0).alias("rank"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = materialize(
         edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
@@ -68,7 +85,8 @@ def pagerank(
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds * check_every} iterations")
     total = y.agg(F.sum("y")).scalar()
-    return y.select("id", (F.col("y") / total).alias("rank"))
+    ranks = y.select(F.col("id").alias("node"), (F.col("y") / total).alias("rank"))
+    return mapping.join(ranks, "node").select("id", "rank")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -81,13 +99,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component of every node, ignoring direction: ``id``, ``component`` (smallest id).
 
-    Alternates the large-star and small-star steps of Kiveris et al.
+    Node ids are numbered first, in id order, so every round groups and joins
+    longs.  Alternates the large-star and small-star steps of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", 2014) until neither
     changes the edge set.  Every step is a grouped minimum and a join, so a
     node of very high degree is handled by partial aggregation and skew-aware
     joins; the rounds grow with the logarithm of the component size, not its
     diameter.
     """
+    edges, mapping = dense_ids(edges)
     g = materialize(_undirected(edges).select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
     for _ in range(max_rounds):
         large = _large_star(g)
@@ -99,9 +119,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # at convergence every edge joins a node to its component's smallest id
-    members = g.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    roots = g.select(F.col("a").alias("id"), F.col("a").alias("component"))
-    return members.union(roots).groupBy("id").agg(F.min("component").alias("component"))
+    members = g.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    roots = g.select(F.col("a").alias("node"), F.col("a").alias("root"))
+    labels = members.union(roots).groupBy("node").agg(F.min("root").alias("root"))
+    names = mapping.select(F.col("node").alias("root"), F.col("id").alias("component"))
+    return mapping.join(labels, "node").join(names, "root").select("id", "component")
 
 
 def _neighbour_min(pairs: DataFrame) -> DataFrame:
