@@ -37,14 +37,6 @@ def quarantine_invalid(parsed: DataFrame, out: str) -> None:
     parsed.where(~F.col("valid")).select(F.col("line").alias("value")).write.text(out)
 
 
-def assert_all_valid(parsed: DataFrame) -> None:
-    """Raise when any line's count does not parse (one pass, no rows collected)."""
-    bad = parsed.where(~F.col("valid")).select("path", "byte_offset").limit(1).collect()
-    if bad:
-        row = bad[0]
-        raise ValueError(f"count is not a strict 64-bit integer at {row['path']}:{row['byte_offset']}")
-
-
 def malformed_lines(sources: dict[str, DataFrame]) -> DataFrame:
     """Lines that are not exactly ``key TAB value``.
 
