@@ -252,3 +252,17 @@ def test_heavy_hitters_match_exact_threshold(spark, share):
     got = dict(sketches.heavy_hitters_bounded(df, "word", share).collect())
     expected = {w: c for w, c in Counter(items).items() if c >= share * len(items)}
     assert got == expected and expected
+
+
+def test_running_max_before_spans_partitions(spark):
+    rows = [(i // 3, (i * 7919) % 1000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "t long, v long").repartition(5)
+    got = {r.t: r.max_before for r in ranking.running_max_before(df, "t", "v").select("t", "max_before").distinct().collect()}
+    best, expected = None, {}
+    per_t = {}
+    for t, v in rows:
+        per_t[t] = max(per_t.get(t, v), v)
+    for t in sorted(per_t):
+        expected[t] = best
+        best = per_t[t] if best is None else max(best, per_t[t])
+    assert got == expected

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textcite.operators.ranking import running_max_before
+
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
@@ -42,13 +44,15 @@ def late_by_watermark(files: DataFrame, kind: str, allowed_micros: int = DAY_MIC
     largest ``modified_at`` among files of the kind that arrived strictly
     earlier; the file is late when it was written more than
     ``allowed_micros`` before that.  The running maximum runs over the file
-    listing (one row per file), never over the lines.
+    listing (one row per file), never over the lines, and without a global
+    single-task window.
     """
-    first = first_listings(files.where(F.col("kind") == kind))
-    arrived = F.unix_micros("arrived_at")
-    earlier = Window.orderBy(arrived).rangeBetween(Window.unboundedPreceding, -1)
-    with_mark = first.withColumn("_mark", F.max(F.unix_micros("modified_at")).over(earlier))
-    late = F.coalesce(F.unix_micros("modified_at") < F.col("_mark") - F.lit(allowed_micros), F.lit(False))
+    first = first_listings(files.where(F.col("kind") == kind)).select(
+        "path", "modified_at", "arrived_at",
+        F.unix_micros("arrived_at").alias("_arr"), F.unix_micros("modified_at").alias("_mod"),
+    )
+    with_mark = running_max_before(first, "_arr", "_mod", "_mark")
+    late = F.coalesce(F.col("_mod") < F.col("_mark") - F.lit(allowed_micros), F.lit(False))
     return with_mark.select("path", "modified_at", "arrived_at", late.alias("late"))
 
 

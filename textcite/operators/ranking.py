@@ -81,3 +81,25 @@ def with_positions(df: DataFrame, order: list, pos: str = "pos") -> DataFrame:
     placed = sorted_rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
     return placed.withColumn(pos, (F.col("_start") + local + 1).cast("long")).drop("_row", "_part", "_start")
 
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str = "max_before") -> DataFrame:
+    """Add the largest ``value`` among rows whose ``order`` is strictly smaller.
+
+    Rows sharing an ``order`` value are first reduced to one row, so ties
+    never see each other.  The scan runs without one global task: rows are
+    range-partitioned and sorted, each partition's maximum is combined with
+    those of the earlier partitions (a table of one row per partition), and
+    the running maximum inside a partition is a window over that partition
+    alone.  NULL marks rows with no earlier row.
+    """
+    per_key = df.groupBy(order).agg(F.max(value).alias("_v"))
+    sorted_rows = materialize(per_key.orderBy(order).withColumn("_row", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_row"), 33)
+    tops = sorted_rows.groupBy(part.alias("_part")).agg(F.max("_v").alias("_pmax"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select("_part", F.max("_pmax").over(earlier_parts).alias("_carry"))
+    inside = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    local = sorted_rows.withColumn("_part", part).withColumn("_local", F.max("_v").over(inside))
+    marks = local.join(F.broadcast(carried), "_part").select(order, F.greatest("_local", "_carry").alias(out))
+    return df.join(marks, order, "left")
