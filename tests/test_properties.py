@@ -72,3 +72,47 @@ def test_results_do_not_depend_on_partitioning(spark, text):
     one = sorted(words.word_count(visible_lines(raw.coalesce(1))).collect())
     many = sorted(words.word_count(visible_lines(raw.repartition(7))).collect())
     assert one == many
+
+
+ids = st.sampled_from(["1", "01", "2", "1 ", ""])
+title_text = st.sampled_from(["A", "B", "a", "", "T\tx"])
+count_text = st.sampled_from(["5", "n/a", "", "7\tmore"])
+
+
+@SETTINGS
+@given(
+    title_rows=st.lists(st.tuples(title_text, ids), max_size=8),
+    count_rows=st.lists(st.tuples(ids, count_text), max_size=8),
+)
+def test_title_joins_match_brute_force(spark, title_rows, count_rows):
+    from textcite.operators import titles
+
+    t = spark.createDataFrame(title_rows, "title string, id string")
+    c = spark.createDataFrame(count_rows, "id string, count string")
+    inner = sorted(tuple(r) for r in titles.join_titles(t, c).collect())
+    assert inner == sorted((f"{ti}[{i}]", co) for ti, i in title_rows for j, co in count_rows if i == j)
+    groups = {}
+    for ti, i in title_rows:
+        groups.setdefault(i, ([], []))[0].append(ti)
+    for i, co in count_rows:
+        groups.setdefault(i, ([], []))[1].append(co)
+    expected = []
+    for i, (ts, cs) in groups.items():
+        if len(ts) + len(cs) == 2:
+            expected.append((f"{max(ts)}[{i}]" if ts else "", max(cs) if cs else ""))
+    assert sorted(tuple(r) for r in titles.pair_join(t, c).collect()) == sorted(expected)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "é", "B"]), st.integers(-5, 5)), max_size=15), n=st.integers(1, 6))
+def test_top_n_matches_sorting(spark, rows, n):
+    from textcite.operators import ranking
+
+    df = spark.createDataFrame(rows, "item string, freq bigint")
+    got = [tuple(r) for r in ranking.top_n(df, "item", "freq", n).collect()]
+    assert got == sorted(rows, key=lambda r: (-r[1], r[0].encode("utf-8")))[:n]
+    summed = {}
+    for item, freq in rows:
+        summed[item] = summed.get(item, 0) + freq
+    got_summed = [tuple(r) for r in ranking.top_n_summed(df, "item", "freq", n).collect()]
+    assert got_summed == sorted(summed.items(), key=lambda r: (-r[1], r[0].encode("utf-8")))[:n]
