@@ -35,8 +35,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     hash-partitioned by their row key first; tables with enough splits (any
     large table) are returned untouched, so they pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (such as remote clients) read the table as it is
+        return df
+    if splits * 2 > cores:
         return df
     keys = [c for c in ("path", "byte_offset") if c in df.columns] or df.columns[:1]
     return df.repartition(cores, *keys)
