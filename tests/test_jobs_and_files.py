@@ -86,17 +86,17 @@ def test_citation_job_files(spark, scratch_dir):
         jobs.citation_job(spark, src, out, n=3)
 
 
-def test_citation_job_resume_reuses_committed_counts(spark, scratch_dir):
+def test_citation_job_resume_completes_a_stopped_run(spark, scratch_dir):
     src = write_files(os.path.join(scratch_dir, "cites"), {"part-0": CITES})
     clean = os.path.join(scratch_dir, "clean")
     jobs.citation_job(spark, src, clean, n=3)
+    # a run stopped before its commit leaves only hidden task output behind (made up here)
     resumed = os.path.join(scratch_dir, "resumed")
-    os.makedirs(resumed)
-    with open(os.path.join(resumed, "part-00000-stray"), "w") as handle:
-        handle.write("stray\t5\n")
+    write_files(resumed, {"_temporary/0/task_0/part-00000-stale": b"stale\t5\n"})
     top = jobs.citation_job(spark, src, resumed, n=3, resume=True)
     assert part_lines(os.path.join(resumed, "topN")) == part_lines(os.path.join(clean, "topN"))
     assert sorted(sum(part_lines(resumed), [])) == sorted(sum(part_lines(clean), []))
+    assert os.path.exists(os.path.join(resumed, "_SUCCESS"))
     assert len(top.collect()) == 3
     # a second resume finds both folders committed and writes nothing
     before = sorted(os.listdir(os.path.join(resumed, "topN")))
@@ -104,6 +104,18 @@ def test_citation_job_resume_reuses_committed_counts(spark, scratch_dir):
     assert sorted(os.listdir(os.path.join(resumed, "topN"))) == before
 
 
+def test_resume_reuses_committed_counts_and_refuses_visible_leftovers(spark, scratch_dir):
+    src = write_files(os.path.join(scratch_dir, "cites"), {"part-0": CITES})
+    out = os.path.join(scratch_dir, "out")
+    jobs.citation_job(spark, src, out, n=3)
+    counts_before = sorted(os.listdir(out))
+    top = jobs.citation_job(spark, src, out, n=3, resume=True)
+    assert sorted(os.listdir(out)) == counts_before and len(top.collect()) == 3
+    broken = write_files(os.path.join(scratch_dir, "broken"), {"part-00000-stray": b"stray\t1\n"})
+    with pytest.raises(RuntimeError, match="uncommitted"):
+        jobs.citation_job(spark, src, broken, n=3, resume=True)
+
+
 def test_trigram_job(spark, scratch_dir):
     src = write_files(os.path.join(scratch_dir, "papers"), {"p": b"d1\tA b c. A b:c\nd2\ttoo short\nno tab\nd3\tx\ty z\n"})
     out = os.path.join(scratch_dir, "out")

@@ -89,7 +89,9 @@ def test_daily_counts_stream_drops_late_files_and_keeps_open_days(spark, scratch
     got = sorted(tuple(r) for r in daily.daily_counts(spark, out, state).collect())
     assert got == [(dt.date(2024, 1, 1), 2), (dt.date(2024, 1, 4), 1), (dt.date(2024, 1, 5), 1)]
     # day 1 can no longer change once files written on day 5 arrived: it left the state
-    stored = spark.read.parquet(state)
+    from textcite.streaming import batches
+
+    stored = batches.committed_rows(spark, state, daily.STATE_SCHEMA)
     last = stored.agg({"batch": "max"}).first()[0]
     open_days = {r.day for r in stored.where(f"batch = {last} AND kind = 'day'").collect()}
     assert dt.date(2024, 1, 1) not in open_days

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +49,27 @@ def _ascending(key: str) -> list:
     return [F.col("freq").asc(), F.col(key).asc()]
 
 
-def _write_mode_for(spark: SparkSession, folder: str, resume: bool) -> str | None:
-    """``None`` when ``folder`` already holds a committed result to reuse, else the save mode.
+def _write_lines(spark: SparkSession, lines: DataFrame, folder: str, resume: bool) -> None:
+    """Write one ``value`` text column into ``folder``, committing it with ``_SUCCESS``.
 
-    A fresh run refuses an existing folder.  A resumed run replaces a folder
-    without a success marker: that is its own interrupted, partial output.
+    A fresh run refuses an existing folder.  A resumed run finds either
+    nothing, or an earlier attempt that stopped before its commit: such a
+    folder holds only hidden leftovers, so the new files are written to a
+    staging folder of this run, moved in, and the folder is committed.  A
+    folder that holds visible files but no success marker is refused, since
+    completing it would need its stale files deleted.
     """
-    if resume and fs.is_complete(spark, folder):
-        return None
-    return "overwrite" if resume and fs.exists(spark, folder) else "errorifexists"
+    if not (resume and fs.exists(spark, folder)):
+        lines.write.mode("errorifexists").text(folder)
+        return
+    stale = fs.visible_entries(spark, folder)
+    if stale:
+        raise RuntimeError(f"{folder} holds files of an uncommitted earlier run ({stale[:3]}); remove it first")
+    staging = fs.join(folder, f"_attempt-{uuid.uuid4().hex}")
+    lines.write.mode("errorifexists").text(staging)
+    fs.move_into(spark, staging, folder)
+    fs.remove_own(spark, staging)
+    fs.mark_complete(spark, folder)
 
 
 def read_count_file_rows(spark: SparkSession, folder: str, key: str) -> DataFrame:
@@ -73,19 +86,18 @@ def _count_and_rank(
 ) -> DataFrame:
     """Write all counts to ``out`` and the top ``n`` to ``out/topN``; return the top rows."""
     top_dir = fs.join(out, TOP_FOLDER)
-    mode = _write_mode_for(spark, out, resume)
-    if mode is None:
+    reuse = resume and fs.is_complete(spark, out)
+    if reuse:
         table = read_count_file_rows(spark, out, key)
     else:
         table = counted.persist(StorageLevel.MEMORY_AND_DISK)
         rows = table.orderBy(F.col(key).asc())
-        rows.select(kv_line(F.col(key), F.col("freq")).alias("value")).write.mode(mode).text(out)
+        _write_lines(spark, rows.select(kv_line(F.col(key), F.col("freq")).alias("value")), out, resume)
     # out is committed (or reused) before the top list is started
-    top_mode = _write_mode_for(spark, top_dir, resume)
-    if top_mode is not None:
+    if not (resume and fs.is_complete(spark, top_dir)):
         rows = ranking.top_n(table, key, "freq", n).coalesce(1).sortWithinPartitions(*_ascending(key))
-        rows.select(kv_line(F.col(key), F.col("freq")).alias("value")).write.mode(top_mode).text(top_dir)
-    if mode is not None:
+        _write_lines(spark, rows.select(kv_line(F.col(key), F.col("freq")).alias("value")), top_dir, resume)
+    if not reuse:
         table.unpersist()
     return read_count_file_rows(spark, top_dir, key)
 
@@ -116,7 +128,8 @@ def trigram_job(spark: SparkSession, in_dir: str, out: str, n: int = 10, resume:
     """Trigram counts of ``key TAB text`` files into ``out``, the top ``n`` into ``out/topN``.
 
     With ``resume`` a committed ``out`` is reused and only the top list is
-    (re)made; a partial ``out`` is rebuilt.  Returns the top rows as written.
+    (re)made; an ``out`` left by a run stopped before its commit is completed.
+    Returns the top rows as written.
     """
     ranking.check_n(n)
     counted = ngrams.trigram_count(read_kv_folder(spark, in_dir))

@@ -27,3 +27,35 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def join(folder: str, name: str) -> str:
     """``folder/name`` for any file-system URI."""
     return folder.rstrip("/") + "/" + name
+
+
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` that readers see (not starting with ``_`` or ``.``)."""
+    hfs, root = _fs_and_path(spark, folder)
+    if not hfs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in hfs.listStatus(root)]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def move_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Move every visible file of ``source`` into ``folder`` (same file system)."""
+    jvm = spark.sparkContext._jvm
+    hfs, src = _fs_and_path(spark, source)
+    for status in hfs.listStatus(src):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            if not hfs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(join(folder, name))):
+                raise RuntimeError(f"could not move {name} into {folder}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the empty success marker that commits ``folder``."""
+    hfs, path = _fs_and_path(spark, join(folder, SUCCESS_MARKER))
+    hfs.create(path, False).close()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder that the caller created itself in this run."""
+    hfs, path = _fs_and_path(spark, folder)
+    hfs.delete(path, True)

@@ -16,8 +16,9 @@ line of that file.  Every micro-batch goes through ``foreachBatch``:
   is written to the output and dropped from the state, so the state holds only
   the days that can still change, the watermark and the files already seen.
 
-State and output are written per batch id (``batch=<id>`` folders,
-overwritten on replay), so a restarted query neither loses nor doubles work.
+State and output are written per batch id as new attempt folders
+(``textcite.streaming.batches``), so a restarted query neither loses nor
+doubles work and never overwrites a folder.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textcite.sources import fs
 from textcite.sources.lines import is_hidden, line_pieces, once
+from textcite.streaming import batches
 
 DAY_MICROS = 24 * 3600 * 1_000_000
 STATE_SCHEMA = "kind string, day date, lines bigint, path string, mark bigint"
@@ -38,11 +39,9 @@ def _day(micros: F.Column) -> F.Column:
 
 
 def _latest(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    if not fs.exists(spark, folder):
-        return None
-    stored = spark.read.parquet(folder).where(F.col("batch") < before)
-    last = stored.agg(F.max("batch")).scalar()
-    found = stored.where(F.col("batch") == last).drop("batch")
+    stored = batches.committed_rows(spark, folder, STATE_SCHEMA).where(F.col(batches.BATCH) < before)
+    last = stored.agg(F.max(batches.BATCH)).scalar()
+    found = stored.where(F.col(batches.BATCH) == last).drop(batches.BATCH)
     return found if found.take(1) else None
 
 
@@ -81,7 +80,7 @@ def _update(batch: DataFrame, batch_id: int, out: str, state_dir: str, allowed:
         cut_day = _day(F.lit(mark - allowed))
         final = days.where(F.col("day") < cut_day)
         still_open = days.where(F.col("day") >= cut_day)
-    final.write.mode("overwrite").parquet(fs.join(out, f"batch={batch_id}"))
+    batches.write_batch(final, out, batch_id)
 
     next_state = (
         still_open.select(F.lit("day").alias("kind"), "day", "lines", F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("mark"))
@@ -95,7 +94,7 @@ def _update(batch: DataFrame, batch_id: int, out: str, state_dir: str, allowed:
             spark.createDataFrame([("mark", None, None, None, mark)], STATE_SCHEMA)
         )
     )
-    next_state.write.mode("overwrite").parquet(fs.join(state_dir, f"batch={batch_id}"))
+    batches.write_batch(next_state, state_dir, batch_id)
 
 
 def start_daily_counts(
@@ -116,7 +115,7 @@ def start_daily_counts(
 
 def daily_counts(spark: SparkSession, out: str, state_dir: str) -> DataFrame:
     """All days so far: the finished days written out plus the open days in the latest state."""
-    finished = spark.read.parquet(out).select("day", "lines") if fs.exists(spark, out) else None
+    finished = batches.committed_rows(spark, out, "day date, lines bigint").select("day", "lines")
     last = _latest(spark, state_dir, 1 << 62)
     open_days = last.where("kind = 'day'").select("day", "lines") if last is not None else None
     parts = [p for p in (finished, open_days) if p is not None]
