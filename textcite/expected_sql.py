@@ -306,3 +306,17 @@ top AS (SELECT id, freq FROM cc ORDER BY freq DESC, id LIMIT 10), tagged AS (
 SELECT CASE WHEN title IS NULL THEN '' ELSE title || '[' || id || ']' END AS label,
        coalesce(cnt, '') AS value
 FROM g WHERE n = 2"""
+
+CITATION_COMPONENTS_SQL = f"""WITH RECURSIVE {_CITATIONS}, e AS (
+  SELECT DISTINCT key AS a, value AS b FROM cit WHERE has_tab AND key <> '' AND value <> '' AND key <> value
+), u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+nodes AS (SELECT DISTINCT a AS id FROM u),
+walk(id, comp) USING KEY (id) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT u.b AS id, min(w.comp) AS comp
+  FROM walk w JOIN u ON u.a = w.id JOIN recurring.walk cur ON cur.id = u.b
+  GROUP BY u.b
+  HAVING min(w.comp) < min(cur.comp)
+)
+SELECT id, comp AS component FROM walk"""
