@@ -266,3 +266,15 @@ def test_running_max_before_spans_partitions(spark):
         expected[t] = best
         best = per_t[t] if best is None else max(best, per_t[t])
     assert got == expected
+
+
+def test_word_stats_by_file_counts_cr_lines(spark):
+    from textcite.sources.lines import text_rows
+
+    raw = spark.createDataFrame(
+        [("f", 0, "a b\r"), ("f", 5, "c\rd e\r\r"), ("f", 5, "c\rd e\r\r"), ("g", 0, ""), ("_h", 0, "x")],
+        "path string, byte_offset bigint, line string",
+    )
+    got = sorted(tuple(r) for r in words.word_stats_by_file(text_rows(raw)).collect())
+    # f holds the lines 'a b', 'c', 'd e', '' (the copied row counts once); g one empty line
+    assert got == [("f", 4, 5, 5), ("g", 1, 0, 0)]

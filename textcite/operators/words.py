@@ -51,17 +51,22 @@ def word_count_by_file(lines: DataFrame, text: str = "line") -> DataFrame:
     return words(lines, text, keep=("path",)).groupBy("path", "word").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def word_stats_by_file(lines: DataFrame, text_lines: DataFrame | None = None, text: str = "line") -> DataFrame:
+def lines_in_row(line: F.Column) -> F.Column:
+    """How many lines a stored row holds: one, plus one per CR that is not its last character."""
+    body = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.char_length(line) - 1)).otherwise(line)
+    return F.lit(1) + F.char_length(body) - F.char_length(F.replace(body, F.lit("\r"), F.lit("")))
+
+
+def word_stats_by_file(rows: DataFrame, text: str = "line") -> DataFrame:
     """Per file: ``lines``, ``total_words`` and ``unique_words``.
 
-    ``lines`` gives the line count; words come from ``text_lines`` when given
-    (rows whose words equal those of the lines, such as ``text_rows``).  Both
-    sides are aggregated by path before they meet, so the join sees one row
-    per file on each side.
+    ``rows`` are stored rows each once (``text_rows``): a row's lines are
+    counted from its inner CRs and its words need no line split, so lines
+    and words come from one de-duplicated scan.  Both sides are aggregated by
+    path before they meet, so the join sees one row per file on each side.
     """
-    per_file_lines = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    source = lines if text_lines is None else text_lines
-    per_file_words = word_count_by_file(source, text).groupBy("path").agg(
+    per_file_lines = rows.groupBy("path").agg(F.sum(lines_in_row(F.col(text))).alias("lines"))
+    per_file_words = word_count_by_file(rows, text).groupBy("path").agg(
         F.sum("freq").alias("total_words"), F.count(F.lit(1)).alias("unique_words")
     )
     joined = per_file_lines.join(per_file_words, "path", "left")

@@ -236,7 +236,7 @@ def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, word occurrences and distinct words of each corpus file."""
-    return words.word_stats_by_file(_corpus(spark, folder), _corpus_text(spark, folder))
+    return words.word_stats_by_file(_corpus_text(spark, folder))
 
 
 def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
