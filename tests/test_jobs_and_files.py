@@ -67,6 +67,8 @@ def test_sharded_write(spark, scratch_dir):
         assert words == sorted(words)
 
 
+# made-up citation edges with a header, a repeated edge, a self-citation, a line
+# without a tab and one with a third field
 CITES = b"CITING\tCITED\n1\t10\n2\t10\n2\t10\n10\t10\n1\t9\n3\t9\n4\t09\n5\n7\t7\tx\n"
 
 
@@ -137,6 +139,7 @@ def test_word_count_job_and_totals(spark, scratch_dir):
 
 
 def test_top_n_job(spark, scratch_dir):
+    # made-up count files; the second one holds a deliberately malformed count
     good = write_files(os.path.join(scratch_dir, "good"), {"c": b"a\t5\nb\t4\nb\t4\nc\t+7\nd\t007\n"})
     out = os.path.join(scratch_dir, "out")
     jobs.top_n_job(spark, good, out, 2)

@@ -142,6 +142,7 @@ def test_sum_overflow_is_an_error(spark):
 
 
 def test_strict_count_parsing(spark):
+    # made-up stored counts, most of them deliberately malformed
     values = ["5", "+5", "-3", "007", " 5", "5.0", "", "x\t3", "9223372036854775808", "-9223372036854775808", "٣", "1e3"]
     text = "".join(f"k{i}\t{v}\n" for i, v in enumerate(values))
     parsed = counts.parse_counts(kv(spark, text)).orderBy("byte_offset").collect()
@@ -204,6 +205,7 @@ def test_conflicting_titles(spark):
 
 
 def test_malformed_lines(spark):
+    # made-up key/value lines with deliberately broken layouts
     lines = visible_lines(line_table(spark, {"f": "a\tb\n\nsolo\na\tb\tc\n"}))
     got = sorted((r.byte_offset, r.problem) for r in counts.malformed_lines({"src": lines}).collect())
     assert got == [(4, "empty"), (5, "no_tab"), (10, "extra_tab")]
