@@ -112,7 +112,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         large = _large_star(g)
         small = materialize(_small_star(large))
-        changed = small.join(g, ["a", "b"], "left_anti").limit(1).count() + g.join(small, ["a", "b"], "left_anti").limit(1).count()
+        # one pass: an edge present on only one side means the round changed the graph
+        differ = small.withColumn("_new", F.lit(True)).join(g.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+        changed = differ.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         g = small
         if changed == 0:
             break
