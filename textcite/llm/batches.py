@@ -55,11 +55,12 @@ class ChunkCodes:
     """Codes texts chunk by chunk and keeps the codes of chunks seen before.
 
     ``split`` cuts a text into chunks that are coded independently; ``code``
-    turns a list of chunks into their codes.  At most ``limit`` codes are kept
-    from one call to the next.
+    turns a list of chunks into their codes.  The first ``limit`` codes are
+    kept from one call to the next: frequent words are among them, and dropping
+    them for others would only code them again.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], code: Callable[[list[str]], list[bytes]], limit: int = 800_000):
+    def __init__(self, split: Callable[[str], list[str]], code: Callable[[list[str]], list[bytes]], limit: int = 1_500_000):
         self.split, self.code, self.limit = split, code, limit
         self.known: dict[str, bytes] = {}
 
@@ -69,18 +70,20 @@ class ChunkCodes:
         codes = [list(map(known, part)) for part in parts]
         missing = list({w for part, code in zip(parts, codes) for w, c in zip(part, code) if c is None})
         new = dict(zip(missing, self.code(missing)))
-        if len(self.known) + len(new) > self.limit:
-            self.known = {}
-        self.known.update(new)
+        if len(self.known) + len(new) <= self.limit:
+            self.known.update(new)
         return [b"".join([new[w] if c is None else c for w, c in zip(part, code)]) for part, code in zip(parts, codes)]
 
 
-def words_and_breaks(text: str) -> list[str]:
-    """The words of a text whose words are parted by single blanks or line feeds.
+def words_and_breaks(text: str) -> list[str] | None:
+    """The words of a text whose words are parted by single blanks or line feeds, None for other texts.
 
     A word at the start of a line has a line feed before it, and each line
     break stands between the words as a line feed of its own.
     """
+    line = text.replace("\n", " ")
+    if "  " in line or line[0] == " " or line[-1] == " " or not line.isprintable():
+        return None
     return text.replace("\n", " \n \n").split(" ")
 
 
@@ -97,3 +100,15 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
         files, path = fs.FileSystem.from_uri(uri)
     files.create_dir(path, recursive=True)
     return files, path
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder below the shared checkpoint folder, compressed, and read from there."""
+    folder = work_folder(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """``rows``, marked for broadcast if there are ``most_rows`` or fewer; else Spark picks the join."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows

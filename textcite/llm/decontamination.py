@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textcite.llm.batches import broadcast_if_small
 from textcite.session import materialize
 
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
@@ -42,11 +43,6 @@ def _run() -> list[Column]:
     return [F.get("words", F.col("at") + k) for k in range(SHINGLE_WORDS)]
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Items held by documents: ``doc_id``, ``item_id``, ``containment`` (share of the item's distinct shingles).
 
@@ -69,11 +65,11 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     low = shingles(texts, "doc_id", "text").select("doc_id", hashed.alias("hash")).where(F.col("hash") <= reach)
-    candidates = materialize(low.join(_small(sketch.select("item_id", "hash", "n")), "hash").select("doc_id", "item_id", "n").distinct())
+    candidates = materialize(low.join(broadcast_if_small(sketch.select("item_id", "hash", "n"), BROADCAST_ROWS), "hash").select("doc_id", "item_id", "n").distinct())
 
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     held = shingles(suspects, "doc_id", "text").select("doc_id", F.concat_ws(" ", *_run()).alias("shingle"))
-    matched = held.join(_small(parts.select("item_id", "shingle")), "shingle").distinct()
+    matched = held.join(broadcast_if_small(parts.select("item_id", "shingle"), BROADCAST_ROWS), "shingle").distinct()
     found = matched.groupBy("doc_id", "item_id").agg(F.count("*").alias("held"))
     share = found.join(candidates, ["doc_id", "item_id"]).withColumn("containment", F.col("held") / F.col("n"))
     return share.where(F.col("containment") >= containment - 1e-9).select("doc_id", "item_id", "containment")

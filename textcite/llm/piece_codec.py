@@ -30,7 +30,6 @@ KEPT_PAIRS = 1_000_000
 # Pieces hold the space mark only at their start or alone, and no line feed,
 # so these chunks are encoded independently.  Texts with single blanks between
 # their words are cut alike by a plain split.
-_NOT_PLAIN = re.compile(f"{SPACE}|[ \n][ \n]|^[ \n]|[ \n]\\Z")
 _CHUNK = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
@@ -38,9 +37,8 @@ def _chunks(text: str) -> list[str]:
     """Chunks: a word after a blank, a line feed with or without a word after it, or a blank with any text."""
     if not text:
         return []
-    if _NOT_PLAIN.search(text):
-        return [" " + part for part in _CHUNK.findall(SPACE + text.replace(" ", SPACE))]
-    return words_and_breaks(text)
+    words = None if SPACE in text else words_and_breaks(text)
+    return words or [" " + part for part in _CHUNK.findall(SPACE + text.replace(" ", SPACE))]
 
 
 class PieceModel:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textcite.llm import context_tree, decontamination, piece_codec, quality_forest, simhash_trees, token_files
+from textcite.llm import (
+    context_tree,
+    decontamination,
+    piece_codec,
+    quality_forest,
+    repeated_windows,
+    secret_scan,
+    simhash_trees,
+    site_style_tree,
+    token_files,
+    warc_files,
+)
 from textcite.llm.batches import table, work_folder
 
 BYTE_PAIRS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -57,3 +68,38 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of all documents."""
     found = simhash_trees.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of all documents: numbers of the pattern matches, their digest, and all spans."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    numbers = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
+    base = F.sha2(joined(of(*secret_scan.KINDS[:3])), 256).alias("base_sha256")
+    return found.select("doc_id", *numbers, base, joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without passages that occur earlier."""
+    found = repeated_windows.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages and its length."""
+    found = site_style_tree.extract_text(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as archives, normalise them and read the records back."""
+    out = work_folder(spark, "archives")
+    warc_files.write_archives(table(spark, folder, "pages"), out)
+    warc_files.normalise_archives(spark, out)
+    return warc_files.read_archives(spark, out).drop("url", "payload")

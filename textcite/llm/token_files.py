@@ -34,19 +34,18 @@ NULL_ID = -(2**63)
 # alike by a plain split; other texts take the tokenizer's own rule, or are
 # coded whole if they hold rarer white space or control characters.
 _RARE = r"\x00-\x08\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u2060\u3000\ufeff"
-_NOT_PLAIN = re.compile(rf"[\t{_RARE}]|[ \n][ \n]|^[ \n]|[ \n]\Z")
 _IS_RARE = re.compile(f"[{_RARE}]")
 _CHUNK = re.compile(r" ?[^\t\n ]+|[\t\n ]+(?![^\t\n ])|[\t\n ]")
-_JOINED = 500
+_JOINED = 2000
 
 
 def _chunks(text: str) -> list[str]:
     """Chunks: a word after a blank, a line feed with or without a word after it, or a blank with any text."""
     if not text:
         return []
-    if not _NOT_PLAIN.search(text):
-        first, *words = words_and_breaks(text)
-        return ["\n" + first, *words]
+    words = words_and_breaks(text)
+    if words:
+        return ["\n" + words[0], *words[1:]]
     return [" " + part for part in ([text] if _IS_RARE.search(text) else _CHUNK.findall(text))]
 
 
@@ -57,25 +56,29 @@ def _encoder(tokenizer_file: str, end_id: int) -> tuple[ChunkCodes, int]:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     dtype = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-    break_id = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    width = np.zeros(max(tokenizer.get_vocab_size(), end_id + 1), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        width[i] = len(token)  # byte-level tokens have a letter for each byte
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, dtype) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def code(chunks: list[str]) -> list[bytes]:
-        """Words are coded many at a time, a line feed between them."""
-        words = [c for c in chunks if c[0] != " " and c != "\n"]
-        lines = [c[1:] if c[0] == "\n" else " " + c for c in words]
-        codes = {}
-        joined = encode(["\n".join(lines[at : at + _JOINED]) for at in range(0, len(lines), _JOINED)])
-        for at, ids in zip(range(0, len(lines), _JOINED), joined):
-            ends = [*np.flatnonzero(ids == break_id).tolist(), len(ids)]
-            data, width, start = ids.tobytes(), dtype.itemsize, 0
-            for word, end in zip(words[at : at + _JOINED], ends):
-                codes[word] = data[start * width : end * width]
-                start = end + 1
-        rest = [c for c in chunks if c not in codes]
-        codes.update(zip(rest, (x.tobytes() for x in encode([c[1:] or c for c in rest]))))
+        """Words are coded many at a time and told apart by their bytes."""
+        words = [c for c in chunks if c[:1] != " "]
+        rest = [c for c in chunks if c[:1] == " "]
+        codes = dict(zip(rest, (ids.tobytes() for ids in encode([c[1:] for c in rest]))))
+        spaced = [c if c[:1] == "\n" else " " + c for c in words]
+        ids = encode(["".join(spaced[at : at + _JOINED]) for at in range(0, len(words), _JOINED)])
+        if words:
+            ids = np.concatenate(ids)
+            ends = np.cumsum([len(c.encode()) for c in spaced])
+            stops = (np.searchsorted(np.cumsum(width[ids]), ends) + 1) * dtype.itemsize
+            data, start = ids.tobytes(), 0
+            for word, stop in zip(words, stops.tolist()):
+                # the line feed before a word at the start of a line is not part of it
+                codes[word] = data[start + dtype.itemsize * (word[0] == "\n" != word) : stop]
+                start = stop
         return [codes[c] for c in chunks]
 
     return ChunkCodes(_chunks, code), dtype.itemsize
