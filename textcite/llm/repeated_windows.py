@@ -28,7 +28,8 @@ from textcite.llm.batches import broadcast_if_small, filled, slices, stored, tex
 WINDOW, ANCHOR = 100, 20
 PICKS = WINDOW - ANCHOR + 1
 PLACE_BITS = 22  # of an anchor's sort key; the others are its hash
-MAP_BITS = 26  # size of the tables of anchors that occur twice; a false entry costs work, not correctness
+MAP_BITS = 26  # size of the tables that say which blocks matter; a false entry costs work, not correctness
+COUNT_BITS = 30  # of an anchor's hash that are counted to fill such a table
 #: Blocks of one anchor that are sorted in one task; the windows of others are grouped one by one across the cluster.
 MOST_BLOCKS = 2_000
 BATCH_BLOCKS = 20_000
@@ -36,7 +37,7 @@ BROADCAST_ROWS = 1_000_000
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 PLACE = "doc_id long, version long, start int"
-BLOCKS = f"anchor long, block long, {PLACE}, n int, text binary"
+BLOCKS = f"anchor long, block long, {PLACE}, n int"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -92,13 +93,9 @@ def _blocks_from(data: np.ndarray, starts: np.ndarray, offset: int) -> dict[str,
     }
 
 
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    return (anchors.view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-
-
-def _marked(anchors: DataFrame) -> np.ndarray:
-    """A table of bits, set for each anchor; its size is fixed."""
-    slots = anchors.select(F.shiftrightunsigned("anchor", 64 - MAP_BITS).alias("slot"))
+def _marked(numbers: DataFrame) -> np.ndarray:
+    """A table of bits of fixed size, set where the last bits of a ``number`` say."""
+    slots = numbers.select(F.col("number").cast("long").bitwiseAND((1 << MAP_BITS) - 1).alias("slot"))
     bit = F.expr("shiftleft(1L, cast(slot % 32 as int))")
     words = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits"))
     found = words.toPandas()
@@ -107,48 +104,62 @@ def _marked(anchors: DataFrame) -> np.ndarray:
     return table
 
 
-def _has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _has(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    slots = numbers & ((1 << MAP_BITS) - 1)
     return (table[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)
 
 
-def _binary(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    whole = data.tobytes()
-    return pa.array([whole[a : a + n] if use else None for a, n, use in zip(at.tolist(), sizes.tolist(), chosen.tolist())], pa.binary())
-
-
 def repeated_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks of windows of ``texts`` whose anchor occurs twice or more (and a few others), with their places.
+    """Blocks of windows of ``texts`` whose anchor occurs twice or more (and a few others), with their places."""
 
-    ``text`` is null where all blocks of the anchor are alike.
-    """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = _blocks(*text_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([pa.array(found["anchor"]), pa.array(found["block"])], names=["anchor", "block"])
+            found = _blocks(*text_bytes(batch.column("text")))["anchor"] & ((1 << COUNT_BITS) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32))], names=["number"])
 
-    counts = texts.select("text").mapInArrow(pairs, "anchor long, block long").groupBy("anchor")
-    counts = counts.agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")).where("n > 1")
-    counts = stored(counts.select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    tables = texts.sparkSession.sparkContext.broadcast((_marked(counts), _marked(counts.where("differ"))))
+    counts = texts.select("text").mapInArrow(anchors, "number int").groupBy("number").count()
+    table = texts.sparkSession.sparkContext.broadcast(_marked(counts.where("count > 1")))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice, differ = tables.value
         for batch in slices(batches, "text"):
             data, starts = text_bytes(batch.column("text"))
             found = _blocks(data, starts)
-            keep = _has(twice, _slots(found["anchor"]))
-            at, n, anchor, block = (found[k][keep] for k in ("at", "n", "anchor", "block"))
-            row = np.searchsorted(starts, at, side="right") - 1
-            ids = [batch.column(k).take(pa.array(row)) for k in ("doc_id", "version")]
-            text = _binary(data, at, n + WINDOW - 1, _has(differ, _slots(anchor)))
-            rest = pa.array((at - starts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), text
-            columns = [pa.array(anchor), pa.array(block), *ids, *rest]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "block", "doc_id", "version", "start", "n", "text"])
+            keep = _has(table.value, found["anchor"])
+            found = {name: values[keep] for name, values in found.items()}
+            found["row"] = np.searchsorted(starts, found["at"], side="right") - 1
+            yield _rows(batch, starts, found)
 
     return stored(texts.mapInArrow(blocks, BLOCKS), "blocks")
 
 
+def _rows(batch: pa.RecordBatch, starts: np.ndarray, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    ids = [batch.column(k).take(pa.array(found["row"])) for k in ("doc_id", "version")]
+    start = (found["at"] - starts[found["row"]]).astype(np.int32)
+    columns = [pa.array(found["anchor"]), pa.array(found["block"]), *ids, pa.array(start), pa.array(found["n"].astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["anchor", "block", "doc_id", "version", "start", "n"])
+
+
+def block_texts(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``blocks`` (as :func:`repeated_blocks` gives them) with the bytes that their windows cover as ``text``."""
+    number = F.col("block").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.col("start").cast("long"))
+    table = texts.sparkSession.sparkContext.broadcast(_marked(blocks.select(number.alias("number"))))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, starts = text_bytes(batch.column("text"))
+            found = _blocks(data, starts)
+            row = np.searchsorted(starts, found["at"], side="right") - 1
+            doc_ids = batch.column("doc_id").to_numpy()[row]
+            keep = _has(table.value, found["block"] ^ doc_ids ^ (found["at"] - starts[row]))
+            found = {name: values[keep] for name, values in (found | {"row": row}).items()}
+            whole, rows = data.tobytes(), _rows(batch, starts, found)
+            cuts = [whole[at : at + n + WINDOW - 1] for at, n in zip(found["at"].tolist(), found["n"].tolist())]
+            yield rows.append_column("text", pa.array(cuts, pa.binary()))
+
+    keys = ["anchor", "block", "doc_id", "version", "start"]
+    return texts.mapInArrow(cut, BLOCKS + ", text binary").join(blocks.select(keys), keys, "left_semi").drop("n")
+
+
 def sort_windows(texts: list[bytes], groups: np.ndarray, depth: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ``texts`` that equal another window of the same group: text number, place in the text, class.
 
@@ -249,16 +260,13 @@ def _first_flags(firsts: DataFrame) -> DataFrame:
 def repeated_places(texts: DataFrame) -> DataFrame:
     """Windows that occur earlier: ``doc_id``, ``version`` and ``blocks``, a list of (start, n, flags; null: all n)."""
     blocks = repeated_blocks(texts)
-    place = F.struct("doc_id", "version", "start", "text")
+    place = F.struct("doc_id", "version", "start")
     firsts = stored(blocks.groupBy("anchor", "block").agg(F.min(place).alias("first")).select("anchor", "block", "first.*"), "firsts")
-    flags = _first_flags(firsts.where("text is not null"))
-    known = stored(
-        firsts.drop("text").join(flags, ["anchor", "block"], "left").select(
-            "anchor", "block", F.struct("doc_id", "version", "start").alias("first"), "flags"
-        ),
-        "known",
-    )
-    joined = blocks.drop("text").join(known, ["anchor", "block"])
+    shared = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    unsettled = stored(firsts.join(shared, "anchor", "left_semi"), "unsettled")
+    flags = _first_flags(stored(block_texts(texts, unsettled), "texts"))
+    known = firsts.join(flags, ["anchor", "block"], "left").select("anchor", "block", place.alias("first"), "flags")
+    joined = blocks.join(stored(known, "known"), ["anchor", "block"])
     is_first = F.struct("doc_id", "version", "start") == F.col("first")
     repeated = joined.where(~is_first | F.col("flags").isNotNull())
     marked = F.struct("start", "n", F.when(is_first, F.col("flags")).alias("flags"))
