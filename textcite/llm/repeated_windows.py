@@ -29,6 +29,7 @@ WINDOW, ANCHOR = 100, 20
 PICKS = WINDOW - ANCHOR + 1
 PLACE_BITS = 22  # of an anchor's sort key; the others are its hash
 MAP_BITS = 26  # size of the tables that say which blocks matter; a false entry costs work, not correctness
+PART_BYTES = 4096  # of such a table, made in one task
 COUNT_BITS = 30  # of an anchor's hash that are counted to fill such a table
 #: Blocks of one anchor that are sorted in one task; the windows of others are grouped one by one across the cluster.
 MOST_BLOCKS = 2_000
@@ -95,18 +96,26 @@ def _blocks_from(data: np.ndarray, starts: np.ndarray, offset: int) -> dict[str,
 
 def _marked(numbers: DataFrame) -> np.ndarray:
     """A table of bits of fixed size, set where the last bits of a ``number`` say."""
-    slots = numbers.select(F.col("number").cast("long").bitwiseAND((1 << MAP_BITS) - 1).alias("slot"))
-    bit = F.expr("shiftleft(1L, cast(slot % 32 as int))")
-    words = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    found = words.toPandas()
-    table = np.zeros(1 << (MAP_BITS - 5), np.uint32)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
-    return table
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.zeros(1 << MAP_BITS, bool)
+        for batch in batches:
+            flags[batch.column("slot").to_numpy()] = True
+        parts = np.packbits(flags, bitorder="little").reshape(-1, PART_BYTES)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[k].tobytes() for k in used], pa.binary())], names=["part", "bits"])
+
+    slot = F.col("number").cast("long").bitwiseAND((1 << MAP_BITS) - 1).alias("slot")
+    dealt = numbers.select(slot).repartition(F.floor(F.col("slot") / (8 * PART_BYTES)))
+    table = np.zeros((1 << (MAP_BITS - 3)) // PART_BYTES * PART_BYTES, np.uint8).reshape(-1, PART_BYTES)
+    for part, bits in dealt.mapInArrow(pack, "part long, bits binary").toLocalIterator():
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def _has(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     slots = numbers & ((1 << MAP_BITS) - 1)
-    return (table[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)
+    return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def repeated_blocks(texts: DataFrame) -> DataFrame:
