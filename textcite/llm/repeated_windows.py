@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import broadcast_if_small, filled, slices, stored, text_bytes
+from textcite.llm.batches import filled, slices, stored, text_bytes
 
 WINDOW, ANCHOR = 100, 20
 PICKS = WINDOW - ANCHOR + 1
@@ -34,7 +34,8 @@ COUNT_BITS = 30  # of an anchor's hash that are counted to fill such a table
 #: Blocks of one anchor that are sorted in one task; the windows of others are grouped one by one across the cluster.
 MOST_BLOCKS = 2_000
 BATCH_BLOCKS = 20_000
-BROADCAST_ROWS = 1_000_000
+#: Starts and ends of removed spans are broadcast up to this many; beyond, the join shuffles.
+BROADCAST_SPANS = 4_000_000
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 PLACE = "doc_id long, version long, start int"
@@ -266,8 +267,16 @@ def _first_flags(firsts: DataFrame) -> DataFrame:
     return sorted_rows.unionByName(flagged.select("anchor", "block", bits("places").alias("flags")))
 
 
-def repeated_places(texts: DataFrame) -> DataFrame:
-    """Windows that occur earlier: ``doc_id``, ``version`` and ``blocks``, a list of (start, n, flags; null: all n)."""
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Bytes that windows occurring earlier cover: ``doc_id``, ``version`` and ``spans`` (start, end, start, end, ...)."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                spans = [_covered(blocks) for blocks in part.column("blocks").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(spans, pa.list_(pa.int32()))], names=["doc_id", "version", "spans"])
+
     blocks = repeated_blocks(texts)
     place = F.struct("doc_id", "version", "start")
     firsts = stored(blocks.groupBy("anchor", "block").agg(F.min(place).alias("first")).select("anchor", "block", "first.*"), "firsts")
@@ -279,7 +288,27 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     is_first = F.struct("doc_id", "version", "start") == F.col("first")
     repeated = joined.where(~is_first | F.col("flags").isNotNull())
     marked = F.struct("start", "n", F.when(is_first, F.col("flags")).alias("flags"))
-    return stored(repeated.groupBy("doc_id", "version").agg(F.collect_list(marked).alias("blocks")), "repeated")
+    places = repeated.groupBy("doc_id", "version").agg(F.collect_list(marked).alias("blocks"))
+    return stored(places.mapInArrow(merge, "doc_id long, version long, spans array<int>"), "repeated")
+
+
+def _covered(blocks: list[dict]) -> list[int]:
+    """The spans that the repeated windows of one text's blocks cover, merged where they meet."""
+    runs = []
+    for block in blocks:
+        if block["flags"] is None:
+            runs.append((block["start"], block["start"] + block["n"]))
+        else:
+            flags = np.unpackbits(np.frombuffer(block["flags"], np.uint8))[: block["n"]].astype(np.int8)
+            edges = np.flatnonzero(np.diff(flags, prepend=0, append=0)) + block["start"]
+            runs += zip(edges[::2].tolist(), edges[1::2].tolist())
+    spans: list[int] = []
+    for first, stop in sorted(runs):
+        if spans and first <= spans[-1]:
+            spans[-1] = max(spans[-1], stop + WINDOW - 1)
+        else:
+            spans += [first, stop + WINDOW - 1]
+    return spans
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -295,31 +324,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smallest = F.lit(-(2**63)).cast("long")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text")).withColumn("version", F.xxhash64("text"))
     keyed = rows.withColumn("doc_id", F.coalesce("doc_id", smallest))
-    found = broadcast_if_small(repeated_places(keyed), BROADCAST_ROWS)
+    found = repeated_spans(keyed)
+    if found.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0] <= BROADCAST_SPANS:
+        found = F.broadcast(found)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             out = []
-            for text, blocks in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("blocks").to_pylist()):
-                if not blocks:
-                    out.append((len(text), 0, 0, text))
-                    continue
-                edges = np.zeros(len(text) + 1, np.int64)
-                for block in blocks:
-                    start, n = block["start"], block["n"]
-                    if block["flags"] is None:
-                        edges[start] += 1
-                        edges[start + n - 1 + WINDOW] -= 1
-                    else:
-                        at = start + np.flatnonzero(np.unpackbits(np.frombuffer(block["flags"], np.uint8))[:n])
-                        edges[at] += 1
-                        edges[at + WINDOW] -= 1
-                gone = np.cumsum(edges)[:-1] > 0
-                runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                out.append((len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()))
+            for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
+                edges = [0, *(spans or ()), len(text)]
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((len(text), len(text) - len(kept), len(edges) // 2 - 1, kept))
             types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
             columns = [pa.array(values, t) for values, t in zip(zip(*out), types)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(found, ["doc_id", "version"], "left").select(F.nullif("doc_id", smallest).alias("doc_id"), "text", "blocks")
+    joined = keyed.join(found, ["doc_id", "version"], "left").select(F.nullif("doc_id", smallest).alias("doc_id"), "text", "spans")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
