@@ -168,3 +168,12 @@ def test_validate_counts_job_quarantines_bad_lines(spark, scratch_dir):
     got = sorted((r.item, r.freq, r.valid) for r in parsed.collect())
     assert got == [("a", 5, True), ("b", None, False), ("c", 7, True), ("d", None, False), ("e", None, False), ("f", 7, True)]
     assert sorted(sum(part_lines(quarantine), [])) == ["b\t 4", "d\t5.0", "e\tx\t3"]
+
+
+def test_jobs_read_a_count_folder_without_its_top_list(spark, scratch_dir):
+    source, counts = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "counts")
+    spark.createDataFrame([("a\t10",), ("b\t10",), ("a\t11",)], "value string").write.text(source)
+    jobs.citation_job(spark, source, counts)
+    jobs.top_n_job(spark, counts, os.path.join(scratch_dir, "top"))
+    assert dict(jobs.read_count_file_rows(spark, os.path.join(scratch_dir, "top"), "id").collect()) == {"10": 2, "11": 1}
+    assert read_text_lines(spark, os.path.join(counts, "topN")).count() == 2

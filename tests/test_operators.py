@@ -280,3 +280,11 @@ def test_word_stats_by_file_counts_cr_lines(spark):
     got = sorted(tuple(r) for r in words.word_stats_by_file(text_rows(raw)).collect())
     # f holds the lines 'a b', 'c', 'd e', '' (the copied row counts once); g one empty line
     assert got == [("f", 4, 5, 5), ("g", 1, 0, 0)]
+
+
+def test_sum_by_key_only_rejects_totals_out_of_range(spark):
+    top = 2**63 - 1
+    rows = spark.createDataFrame([("a", top), ("a", 1), ("a", -5)], "item string, freq long")
+    assert ranking.sum_by_key(rows).collect()[0].freq == top - 4
+    with pytest.raises(Exception, match="overflows"):
+        ranking.sum_by_key(rows.where("freq > 0")).collect()

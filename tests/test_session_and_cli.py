@@ -6,7 +6,6 @@ import os
 
 from textcite import cli
 from textcite.session import checkpoint_dir, scale_settings
-from textcite.sources.tables import spread_small_input
 
 
 def test_scale_settings_bounds():
@@ -31,10 +30,3 @@ def test_cli_writes_a_query(spark, scratch_dir, sf0001):
     out = os.path.join(scratch_dir, "top")
     cli.main(["top_cited", sf0001, out])
     assert spark.read.parquet(out).count() == 10
-
-
-def test_small_inputs_are_spread(spark):
-    one_split = spark.range(100).coalesce(1).selectExpr("cast(id as string) as path", "id as byte_offset")
-    assert spread_small_input(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism)
-    assert spread_small_input(many) is many

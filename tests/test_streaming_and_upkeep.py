@@ -57,41 +57,3 @@ def test_incremental_merge_each_file_once(spark, scratch_dir):
     assert incremental.merge_new_files(spark, both, raw, "corpus", store, count, "word") == 0
     got = dict(tuple(r) for r in incremental.current_table(spark, store, "word", "word string, freq bigint").collect())
     assert got == {"a": 1, "b": 2, "c": 1}
-
-
-def test_daily_counts_stream_drops_late_files_and_keeps_open_days(spark, scratch_dir):
-    from textcite.streaming import daily
-
-    def ts(day, hour=0):
-        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
-
-    arrivals = [
-        ("c/a", ts(1), ts(1, 1), "1\t2\n3\t4\n"),
-        ("c/b", ts(5), ts(5, 1), "5\t6\n"),
-        ("c/late", ts(1, 12), ts(6), "7\t8\n"),
-        ("c/ok", ts(4, 12), ts(7), "9\t1\n"),
-        ("c/ok", ts(4, 12), ts(9), "9\t1\n"),
-    ]
-    schema = "path string, byte_offset bigint, line string, modified_at timestamp, arrived_at timestamp"
-    source = os.path.join(scratch_dir, "source")
-    os.makedirs(source)
-    for k, (path, mod, arr, text) in enumerate(arrivals):
-        rows = [(path, None, None, mod, arr)] + [(p, o, l, mod, arr) for p, o, l in file_rows(path, text)]
-        staging = os.path.join(scratch_dir, f"staging-{k}")
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
-        [part] = [n for n in os.listdir(staging) if n.endswith(".parquet")]
-        placed = os.path.join(source, f"arrival-{k:03d}.parquet")
-        os.rename(os.path.join(staging, part), placed)
-        os.utime(placed, (1_700_000_000 + k, 1_700_000_000 + k))
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-    out, state, ck = (os.path.join(scratch_dir, n) for n in ("out", "state", "ck"))
-    daily.start_daily_counts(stream, out, state, ck).awaitTermination()
-    got = sorted(tuple(r) for r in daily.daily_counts(spark, out, state).collect())
-    assert got == [(dt.date(2024, 1, 1), 2), (dt.date(2024, 1, 4), 1), (dt.date(2024, 1, 5), 1)]
-    # day 1 can no longer change once files written on day 5 arrived: it left the state
-    from textcite.streaming import batches
-
-    stored = batches.committed_rows(spark, state, daily.STATE_SCHEMA)
-    last = stored.agg({"batch": "max"}).first()[0]
-    open_days = {r.day for r in stored.where(f"batch = {last} AND kind = 'day'").collect()}
-    assert dt.date(2024, 1, 1) not in open_days

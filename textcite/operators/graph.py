@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Node ids are numbered first, in id order, so every round groups and joins
     longs.  Alternates the large-star and small-star steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", 2014) until neither
+    (2014) until neither
     changes the edge set.  Every step is a grouped minimum and a join, so a
     node of very high degree is handled by partial aggregation and skew-aware
     joins; the rounds grow with the logarithm of the component size, not its

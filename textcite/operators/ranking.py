@@ -8,6 +8,8 @@ code-point order so the answer never depends on arrival order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,14 +38,14 @@ def top_n(df: DataFrame, item: str = "item", freq: str = "freq", n: int = DEFAUL
 def sum_by_key(df: DataFrame, key: str = "item", value: str = "freq") -> DataFrame:
     """Sum ``value`` per ``key``: (``key``, ``freq``).
 
-    ``try_sum`` yields NULL on 64-bit overflow whatever the ANSI setting, and
-    that NULL is turned into an error: a wrapped total is never returned.
+    Sums are taken as decimals, so only a total beyond 64 bits is an error,
+    whatever the partial sums on the way to it.
     """
-    summed = df.where(F.col(value).isNotNull()).groupBy(key).agg(F.try_sum(value).alias("_sum"))
-    checked = F.when(
-        F.col("_sum").isNull(), F.raise_error(F.concat(F.lit("sum overflows 64 bits for key "), F.col(key)))
-    ).otherwise(F.col("_sum"))
-    return summed.select(key, checked.cast("long").alias("freq"))
+    total = F.sum(F.col(value).cast("decimal(28,0)"))
+    summed = df.where(F.col(value).isNotNull()).groupBy(key).agg(total.alias("_sum"))
+    in_range = F.col("_sum").between(F.lit(Decimal(-(2**63))), F.lit(Decimal(2**63 - 1)))
+    error = F.raise_error(F.concat(F.lit("sum overflows 64 bits for key "), F.col(key)))
+    return summed.select(key, F.when(in_range, F.col("_sum").cast("long")).otherwise(error.cast("long")).alias("freq"))
 
 
 def top_n_summed(df: DataFrame, item: str = "item", freq: str = "freq", n: int = DEFAULT_N) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from textcite.functions.tokens import label
 from textcite.operators.ranking import with_positions
 
-# Largest ranked side that is broadcast to every task; larger ones are joined by shuffle.
-BROADCAST_ROWS = 10_000
-
 
 def titles_of(title_kv: DataFrame) -> DataFrame:
     """(``title``, ``id``) from title lines: title is the key, id the value."""
@@ -57,18 +54,6 @@ def pair_join(titles: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def top_titles(top: DataFrame, titles: DataFrame, top_rows_bound: int) -> DataFrame:
-    """Label the rows of a top-N table (``id``, ``freq``) with their titles.
-
-    The top side has at most ``top_rows_bound`` rows, a bound fixed by the
-    ranking itself.  Up to ``BROADCAST_ROWS`` it is broadcast and the title
-    table is never shuffled; beyond that the join is left to the planner.
-    """
-    ranked = F.broadcast(top) if top_rows_bound <= BROADCAST_ROWS else top
-    joined = titles.join(ranked, "id", "inner")
-    return joined.select(label(F.col("title"), F.col("id")).alias("label"), "freq")
-
-
 def conflicting_titles(titles: DataFrame) -> DataFrame:
     """Ids carrying two or more distinct titles: ``id``, ``titles`` (sorted).
 

@@ -34,6 +34,7 @@ from textcite.session import materialize
 from textcite.sources import fs
 from textcite.sources.lines import kv_columns
 from textcite.sources.text_files import (
+    TOP_FOLDER,
     kv_line,
     read_kv_folder,
     read_text_lines,
@@ -42,8 +43,6 @@ from textcite.sources.text_files import (
     write_kv_single,
 )
 
-TOP_FOLDER = "topN"
-
 
 def _ascending(key: str) -> list:
     return [F.col("freq").asc(), F.col(key).asc()]
