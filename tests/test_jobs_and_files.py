@@ -177,3 +177,16 @@ def test_jobs_read_a_count_folder_without_its_top_list(spark, scratch_dir):
     jobs.top_n_job(spark, counts, os.path.join(scratch_dir, "top"))
     assert dict(jobs.read_count_file_rows(spark, os.path.join(scratch_dir, "top"), "id").collect()) == {"10": 2, "11": 1}
     assert read_text_lines(spark, os.path.join(counts, "topN")).count() == 2
+
+
+def test_clean_top_n_job_sets_bad_lines_aside(spark, scratch_dir):
+    # made-up counts, two of them deliberately malformed
+    src = write_files(os.path.join(scratch_dir, "in"), {"c": b"a\t5\nb\t4\nb\t4\nc\t1.5\nno count\n"})
+    clean, bad, top = (os.path.join(scratch_dir, name) for name in ("clean", "bad", "top"))
+    jobs.clean_top_n_job(spark, src, clean, bad, top, 1)
+    assert sorted(sum(part_lines(clean), [])) == ["a\t5", "b\t4", "b\t4"]
+    assert sorted(sum(part_lines(bad), [])) == ["c\t1.5", "no count"]
+    assert sum(part_lines(top), []) == ["b\t8"]
+    with pytest.raises(FileExistsError):
+        jobs.clean_top_n_job(spark, src, os.path.join(scratch_dir, "new"), bad, os.path.join(scratch_dir, "top2"))
+    assert not os.path.exists(os.path.join(scratch_dir, "new"))

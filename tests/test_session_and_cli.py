@@ -12,7 +12,7 @@ def test_scale_settings_bounds():
     small = scale_settings(1 << 30, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     huge = scale_settings(100 << 40, 4000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 204_800
     assert "RocksDB" in huge["spark.sql.streaming.stateStore.providerClass"]
 
 

@@ -320,3 +320,33 @@ walk(id, comp) USING KEY (id) AS (
   HAVING min(w.comp) < min(cur.comp)
 )
 SELECT id, comp AS component FROM walk"""
+
+WORD_COLLOCATIONS_SQL = f"""WITH {_ngram_rows(2)}, b AS (
+  SELECT split_part(ngram, ' ', 1) AS first, split_part(ngram, ' ', 2) AS second, count(*) AS freq
+  FROM grams GROUP BY ALL
+)
+SELECT first, second, freq,
+       freq::DOUBLE * (SELECT sum(freq) FROM b) / (sum(freq) OVER (PARTITION BY first) * sum(freq) OVER (PARTITION BY second)) AS lift
+FROM b"""
+
+SEARCH_ABSTRACTS_SQL = f"""WITH {_PAPER_WORDS}, tf AS (
+  SELECT key, word, count(*) AS tf FROM pw GROUP BY key, word
+), df AS (
+  SELECT word, count(*) AS df FROM tf GROUP BY word
+), scored AS (
+  SELECT key AS paper_id, sum(tf * ln((SELECT count(DISTINCT key) FROM tf)::DOUBLE / df)) AS score
+  FROM tf JOIN df USING (word) WHERE word IN ('kaiferica', 'teiven') GROUP BY key
+)
+SELECT row_number() OVER (ORDER BY score DESC, paper_id)::INTEGER AS rank, paper_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
+RISING_PAPERS_SQL = f"""WITH {_CITATIONS}, listed AS (
+  SELECT path, date_trunc('month', arg_min(modified_at, (arrived_at, modified_at)))::DATE AS month FROM input_files GROUP BY path
+), m AS (
+  SELECT month, value AS id, count(*) AS cites FROM cit JOIN listed USING (path) WHERE value <> '' GROUP BY ALL
+), g AS (
+  SELECT m.month, m.id, m.cites, m.cites - coalesce(p.cites, 0) AS gain
+  FROM m LEFT JOIN m AS p ON p.id = m.id AND p.month = m.month - INTERVAL 1 MONTH
+)
+SELECT month, row_number() OVER (PARTITION BY month ORDER BY gain DESC, id)::INTEGER AS rank, id, cites, gain
+FROM g WHERE gain > 0 QUALIFY rank <= 10"""

@@ -5,18 +5,15 @@ use Spark's Greenwald-Khanna summary (``percentile_approx``): both keep a
 fixed-size state per partition, merge partial states across the shuffle and
 do not depend on row order.
 
-Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982; merged as in
-Agarwal et al., "Mergeable Summaries", 2012): every partition keeps at most
-k counters, so neither memory nor the shuffle grows with the number of
-distinct items; the few candidates the summaries leave are then counted
-exactly in a second pass.
+Heavy hitters use Spark's frequent-items summary (``approx_top_k``), whose
+size does not grow with the number of distinct items; the few candidates it
+leaves are then counted exactly in a second pass.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +31,6 @@ def approx_distinct(items: DataFrame, col: str, alias: str) -> DataFrame:
     return items.agg(F.approx_count_distinct(col, DISTINCT_RSD).cast("double").alias(alias))
 
 
-def heavy_hitters(counts: DataFrame, item: str, share: float, out: str = "est_freq") -> DataFrame:
-    """Items whose count reaches ``share`` of all occurrences, with their counts.
-
-    ``counts`` is (``item``, ``freq``).  The total reaches every row as a
-    scalar subquery evaluated once.
-    """
-    total = counts.agg(F.coalesce(F.sum("freq"), F.lit(0))).scalar()
-    kept = counts.where(F.col("freq") >= F.lit(share) * total)
-    return kept.select(item, F.col("freq").alias(out))
-
-
 def quantiles(values: DataFrame, col: str, qs=IN_DEGREE_QUANTILES, out: str = "value") -> DataFrame:
     """One row per quantile ``q`` with a value near that rank; no rows for no input."""
     summary = values.agg(
@@ -57,49 +43,20 @@ def quantiles(values: DataFrame, col: str, qs=IN_DEGREE_QUANTILES, out: str = "v
     return rows.select(q.alias("q"), F.col("v").cast("long").alias(out))
 
 
-def _misra_gries(col: str, k: int):
-    """Per-partition summary: at most ``k`` (item, under-count) rows plus the partition's item count.
-
-    Each Arrow batch is counted with pandas and merged into the running
-    counters; whenever more than k remain, the (k+1)-th largest count is
-    subtracted from all and non-positive ones are dropped.  Every kept count
-    is at most the true count and at least the true count minus n/(k+1).
-    """
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            counts = batch[col].value_counts()
-            seen += int(counts.sum())
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        rows = pd.DataFrame({col: counters.index.astype(object), "under": counters.to_numpy(), "seen": 0})
-        total = pd.DataFrame({col: [None], "under": [0], "seen": [seen]})
-        yield pd.concat([rows, total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters_bounded(items: DataFrame, col: str, share: float, out: str = "est_freq") -> DataFrame:
     """Values of ``col`` making up at least ``share`` of all rows, with their exact counts.
 
-    Pass one keeps k = ceil(2/share) Misra-Gries counters per partition.  A
-    value with count >= share*N has summed under-counts of at least
-    share*N - N/(k+1) >= share*N/2, and at most 2/share values can reach that,
-    so the candidate list has a proven bound and is broadcast.  Pass two counts
-    only the candidates' rows exactly; rows below the share are dropped.
+    Pass one keeps a frequent-items summary of 16/share counters, whose
+    estimates are off by less than a quarter of ``share`` of all rows.  So at
+    most 2/share values can seem to reach the share, every value that does
+    reach it is among them, and they are few enough to broadcast.  Pass two
+    counts only these candidates, exactly; those below the share are dropped.
     """
     if not 0 < share < 1:
         raise ValueError(f"share must be between 0 and 1, got {share}")
-    k = math.ceil(2 / share)
     values = items.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull())
-    schema = f"{col} string, under long, seen long"
-    summaries = materialize(values.mapInPandas(_misra_gries(col, k), schema))
-    total = summaries.agg(F.sum("seen")).scalar()
-    sums = summaries.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("under").alias("under"))
-    candidates = sums.where(F.col("under") >= F.lit(share / 2) * total).select(col)
+    top = F.call_function("approx_top_k", F.col(col), F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share)))
+    summary = materialize(values.agg(top.alias("top"), F.count(F.lit(1)).alias("n")))
+    candidates = summary.select(F.explode("top.item").alias(col))
     exact = values.join(F.broadcast(candidates), col, "left_semi").groupBy(col).agg(F.count(F.lit(1)).alias(out))
-    return exact.where(F.col(out) >= F.lit(share) * total)
+    return exact.where(F.col(out) >= F.lit(share) * summary.select("n").scalar())

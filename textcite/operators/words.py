@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textcite.functions.tokens import word_tokens
+from textcite.session import materialize
 
 
 def word_occurrences(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -114,14 +115,13 @@ def tfidf_top_terms(docs: DataFrame, n: int = 5, key: str = "key", text: str = "
 
     tf is the occurrences of a word in the document, df the documents holding
     it, N the documents with at least one word; score = tf * ln(N / df).
-    df and N are both computed from the same (document, word) counts and
-    keep reading their ``tf`` column, so the three uses share one plan below
-    the count and Spark reuses its shuffle instead of tokenizing three times;
-    N reaches every row as a scalar subquery.
+    The (document, word) counts are written out once, as three steps read
+    them.  So are the df, which leaves both sides of the join as plain shuffles:
+    then Spark can split the rows of a word that occurs everywhere.
     """
-    tf = words(docs, text, keep=(key,)).groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("word").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
-    n_docs = tf.groupBy(key).agg(F.max("tf").alias("_m")).agg(F.count(F.lit(1))).scalar()
+    tf = materialize(words(docs, text, keep=(key,)).groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf")))
+    df = materialize(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
+    n_docs = tf.select(key).distinct().agg(F.count(F.lit(1))).scalar()
     scored = tf.join(df, "word").select(
         F.col(key).alias("paper_id"),
         "word",
@@ -129,3 +129,24 @@ def tfidf_top_terms(docs: DataFrame, n: int = 5, key: str = "key", text: str = "
     )
     ranked = top_per_group(scored, "paper_id", "word", "score", n)
     return ranked.select("paper_id", "rank", "word", "score")
+
+
+def search(docs: DataFrame, text_sought: str, n: int = 10, key: str = "key", text: str = "value") -> DataFrame:
+    """The ``n`` documents that match the words of ``text_sought`` best: ``rank``, ``paper_id``, ``score``.
+
+    A document's score is the sum of tf * ln(N / df) over the distinct words
+    sought, as in :func:`tfidf_top_terms`; documents without a positive score
+    are left out.  Only occurrences of the words sought are shuffled.
+    """
+    sought = words(docs.sparkSession.range(1).select(F.lit(text_sought).alias(text)), text).distinct()
+    found = words(docs, text, keep=(key,)).join(F.broadcast(sought), "word", "left_semi")
+    tf = materialize(found.groupBy(key, "word").agg(F.count(F.lit(1)).alias("tf")))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    n_docs = docs.where(F.size(word_tokens(F.col(text))) > 0).select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    # as many rows as there are words sought
+    scored = tf.join(F.broadcast(df), "word").select(key, (F.col("tf") * F.ln(n_docs.cast("double") / F.col("df"))).alias("s"))
+    best = scored.groupBy(F.col(key).alias("paper_id")).agg(F.sum("s").alias("score")).where("score > 0")
+    top = best.orderBy(F.col("score").desc(), "paper_id").limit(n)
+    # a window over the n rows that are left
+    rank = F.row_number().over(Window.orderBy(F.col("score").desc(), "paper_id"))
+    return top.select(rank.alias("rank"), "paper_id", "score")

@@ -12,6 +12,7 @@ its own earlier run).  A failure raises, so ``spark-submit`` exits non-zero.
 * ``title_join``         title and count folders -> ``title[id] TAB count`` by the two-line rule
 * ``top_words``          word_count, then top_n over its output
 * ``most_cited_titles``  citation, then title_join of all titles against ``out/topN``
+* ``clean_top_n``        top_n after bad count lines were set aside in a quarantine folder
 * ``validate_counts``    ``item TAB count`` folder -> strict parse, bad lines to a quarantine folder
 
 Count tables are kept once in memory-and-disk storage while both the full
@@ -158,6 +159,24 @@ def top_n_job(spark: SparkSession, in_dir: str, out: str, n: int = 10) -> None:
     write_kv_single(top, "item", "freq", out, _ascending("item"))
 
 
+def clean_top_n_job(spark: SparkSession, in_dir: str, clean_out: str, quarantine_out: str, out: str, n: int = 10) -> None:
+    """Top ``n`` items of an ``item TAB count`` folder that may hold bad counts.
+
+    Lines whose count is not a strict 64-bit integer go unchanged to
+    ``quarantine_out``, all others to ``clean_out``, which :func:`top_n_job` then
+    ranks into ``out``.  Fails before it writes if one of the three exists.
+    """
+    ranking.check_n(n)
+    taken = [folder for folder in (clean_out, quarantine_out, out) if fs.exists(spark, folder)]
+    if taken:
+        raise FileExistsError(f"output folders exist: {taken}")
+    lines = read_text_lines(spark, in_dir)
+    valid = strict_long(kv_columns(F.col("line"))[1]).isNotNull()
+    for rows, folder in ((lines.where(valid), clean_out), (lines.where(~valid), quarantine_out)):
+        rows.select(F.col("line").alias("value")).write.mode("errorifexists").text(folder)
+    top_n_job(spark, clean_out, out, n)
+
+
 def validate_counts_job(spark: SparkSession, in_dir: str, quarantine_out: str) -> DataFrame:
     """Strictly parse an ``item TAB count`` folder and quarantine the lines that fail.
 
@@ -199,7 +218,7 @@ def most_cited_titles_job(
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one text or citation batch job.")
     parser.add_argument("job", choices=["word_count", "word_count_sharded", "trigram", "citation", "top_n",
-                                        "title_join", "top_words", "most_cited_titles", "validate_counts"])
+                                        "title_join", "top_words", "most_cited_titles", "validate_counts", "clean_top_n"])
     parser.add_argument("paths", nargs="+", help="input folder(s), then output folder(s)")
     parser.add_argument("-n", type=int, default=10, help="top-N size (default 10)")
     parser.add_argument("--shards", type=int, default=2)
@@ -227,6 +246,8 @@ def main(argv: list[str] | None = None) -> None:
         result = {"lines": parsed.count(), "invalid": parsed.where(~F.col("valid")).count()}
     elif args.job == "most_cited_titles":
         most_cited_titles_job(spark, p[0], p[1], p[2], p[3], args.n)
+    elif args.job == "clean_top_n":
+        clean_top_n_job(spark, p[0], p[1], p[2], p[3], args.n)
     if result is not None:
         print(json.dumps(result))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textcite.functions.tokens import label
 from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
+from textcite.session import work_folder
 from textcite.sources import tables as T
 from textcite.sources.lines import kv_pieces, once, text_rows
 from textcite.sources.tables import kv_of, lines_of, read_table
@@ -114,6 +115,12 @@ def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rising_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month the 10 papers whose citations grew most over the month before."""
+    lines = kv_of(spark, folder, T.CITATIONS, ("value",))
+    return files.rising_ids(lines, read_table(spark, folder, T.INPUT_FILES), TOP)
+
+
 # ---------------------------------------------------------------- titles and counts
 
 
@@ -147,8 +154,13 @@ def titles_by_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every count line strictly parsed, with a validity flag."""
-    return counts.parse_counts(kv_of(spark, folder, T.COUNTS, ("key", "value")))
+    """Every count line strictly parsed, with a validity flag.
+
+    Invalid lines also go, unchanged, to a new ``quarantine`` folder below the checkpoint folder.
+    """
+    parsed = counts.parse_counts(kv_of(spark, folder, T.COUNTS, ("line", "key", "value")), keep_line=True)
+    counts.quarantine_invalid(parsed, work_folder(spark, "quarantine"))
+    return parsed.drop("line")
 
 
 def sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,3 +310,13 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Five highest TF-IDF words of each paper's abstract."""
     return words.tfidf_top_terms(_papers(spark, folder), 5)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often than by chance each pair of neighbouring words occurs in abstracts."""
+    return ngrams.collocations(ngrams.ngram_count(_abstracts(spark, folder), 2))
+
+
+def search_abstracts(spark: SparkSession, folder: str, text: str = "Kaiferica teiven") -> DataFrame:
+    """The 10 papers whose abstracts match the words of ``text`` best."""
+    return words.search(_papers(spark, folder), text, TOP)

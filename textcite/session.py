@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed around.  Adaptive execution re-plans
@@ -39,13 +41,11 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
     Shuffles start with about one partition per 512 MB of input, at least
-    three per core and at most 200,000 (beyond that the map-by-reduce block
-    count, not the data, dominates); adaptive execution merges small ones; input splits
-    are 256 MB; joins broadcast only sides measured below 64 MB at run time;
+    three per core; adaptive execution merges small ones; input splits are 256 MB; joins broadcast only sides measured below 64 MB at run time;
     a partition five times the median and above 256 MB counts as skewed and is
     split; streaming state lives in RocksDB so large key sets spill to disk.
     """
-    partitions = min(max(3 * total_cores, input_bytes // (512 << 20)), 200_000)
+    partitions = max(3 * total_cores, input_bytes // (512 << 20))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
@@ -64,9 +64,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Operators that cut lineage write there, so it must be a folder every
-    executor can reach.  When the session names none, the ``_checkpoints``
-    folder of the session's table warehouse (``spark.sql.warehouse.dir``,
-    shared storage on a cluster) is used instead.
+    executor can reach.  A local session that names none uses the
+    ``_checkpoints`` folder of its table warehouse; on a cluster, where that may
+    be a folder of one machine, a missing setting is an error.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -74,12 +74,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return found
     wanted = spark.conf.get("spark.checkpoint.dir", None)
     if not wanted:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         wanted = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(wanted)
     return sc.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name below the shared checkpoint folder, which every executor reaches."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
