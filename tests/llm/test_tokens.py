@@ -55,3 +55,12 @@ def test_pieces_equal_the_library(spark):
         ids = library.encode(text or "", add_eos=True)
         assert found[i] == (ids, library.decode(ids)), text
     assert piece_codec.encode_pieces(documents(spark).limit(0), file).count() == 0
+
+
+def test_decoding_of_bytes_that_are_not_text(spark):
+    file = os.path.join(FOLDER, "piece_bpe_32k.model")
+    model = piece_codec.PieceModel(file)
+    lone = model.bytes_at + 0xE2  # the first byte of a longer character, made up for the test
+    rows = [(1, [lone, model.end_id]), (2, None), (3, [])]
+    found = piece_codec.decode_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>"), file)
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "�", 2: "", 3: ""}

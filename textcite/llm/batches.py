@@ -65,14 +65,15 @@ class ChunkCodes:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        known = self.known.get
+        known = self.known
         parts = [self.split(text) for text in texts]
-        codes = [list(map(known, part)) for part in parts]
-        missing = list({w for part, code in zip(parts, codes) for w, c in zip(part, code) if c is None})
-        new = dict(zip(missing, self.code(missing)))
-        if len(self.known) + len(new) <= self.limit:
-            self.known.update(new)
-        return [b"".join([new[w] if c is None else c for w, c in zip(part, code)]) for part, code in zip(parts, codes)]
+        missing = list(set().union(*parts).difference(known))
+        known.update(zip(missing, self.code(missing)))
+        coded = [b"".join(map(known.__getitem__, part)) for part in parts]
+        if len(known) > self.limit:
+            for chunk in missing:
+                del known[chunk]
+        return coded
 
 
 def words_and_breaks(text: str) -> list[str] | None:

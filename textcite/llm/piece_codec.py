@@ -19,13 +19,15 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import ChunkCodes, slices, words_and_breaks
+from textcite.llm.batches import ChunkCodes, slices, text_bytes, words_and_breaks
 
 SPACE = "▁"
 KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 600_000
 
 # Pieces hold the space mark only at their start or alone, and no line feed,
 # so these chunks are encoded independently.  Texts with single blanks between
@@ -76,6 +78,7 @@ class PieceModel:
                 self.automaton.add_word(self.text[i], (i, len(self.text[i])))
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
+        self.outputs = pa.array(self.output, pa.large_binary())
 
     def _merged(self, left: int, right: int) -> int | None:
         found = self.id_of.get(self.text[left] + self.text[right])
@@ -118,9 +121,10 @@ class PieceModel:
     def last_pieces(self, text: str) -> list[int]:
         """For each place of ``text`` the last piece of the text up to there, -1 where no piece ends."""
         last, pairs, size = [-1] * (len(text) + 1), self.pairs, len(self.output)
-        for end, (piece, length) in self.automaton.iter(text):
-            if last[end + 1] < 0:
-                before = last[end + 1 - length]
+        for at, (piece, length) in self.automaton.iter(text):
+            end = at + 1
+            if last[end] < 0:
+                before = last[end - length]
                 if before >= 0:
                     pair = before * size + piece
                     fits = pairs.get(pair)
@@ -130,7 +134,7 @@ class PieceModel:
                         fits = pairs[pair] = self.compatible(before, piece)
                     if not fits:
                         continue
-                last[end + 1] = piece
+                last[end] = piece
         return last
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -172,11 +176,26 @@ class PieceModel:
         """The text of ``ids``, without the space that encoding puts before it."""
         return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of all ``lists`` of ids: their pieces' bytes on end, cut where each list ends."""
+        if not lists.null_count:
+            data, starts = text_bytes(self.outputs.take(lists.flatten()))
+            ends = np.asarray(lists.offsets) - lists.offsets[0].as_py()
+            buffers = [None, pa.py_buffer(starts[ends]), pa.py_buffer(data)]
+            try:
+                texts = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.large_string())
+            except pa.ArrowInvalid:  # some bytes are not UTF-8
+                pass
+            else:
+                rest = pc.utf8_slice_codeunits(texts, 1)
+                return pc.if_else(pc.starts_with(texts, " "), rest, texts).cast(pa.string())
+        return pa.array([self.decode(ids) if ids else "" for ids in lists.to_pylist()], pa.string())
+
 
 @lru_cache(maxsize=1)
 def _model(model_file: str) -> tuple[PieceModel, ChunkCodes]:
     model = PieceModel(model_file)
-    return model, ChunkCodes(_chunks, model.encode_words)
+    return model, ChunkCodes(_chunks, model.encode_words, KEPT_WORDS)
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -213,7 +232,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [model.decode(ids) if ids else "" for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                texts = model.decode_lists(part.column("ids"))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
