@@ -5,8 +5,8 @@ are the repeated windows.  They are ordered by most-significant-digit passes,
 and whatever a pass leaves alone in its group drops out.
 
 The first digit is chosen so that neighbouring suffixes share it: of the
-20-byte strings inside a window, the one with the smallest hash, its anchor.
-Equal windows have equal anchors, and about 40 windows in a row share one, so
+40-byte strings inside a window, the one with the smallest hash, its anchor.
+Equal windows have equal anchors, and about 30 windows in a row share one, so
 this pass sorts blocks of windows instead of single ones.  The second digit is
 the text of a whole block, which settles exact copies.  Only blocks that share
 their anchor but not their text are sorted on, eight bytes a pass, up to the
@@ -17,17 +17,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import filled, slices, stored, text_bytes
+from textcite.llm.batches import broadcast_if_small, filled, slices, stored, text_bytes
 
-WINDOW, ANCHOR = 100, 20
+WINDOW, ANCHOR = 100, 40
 PICKS = WINDOW - ANCHOR + 1
-PLACE_BITS = 22  # of an anchor's sort key; the others are its hash
+PLACE_BITS = 17  # of an anchor's sort key, the others are its hash; texts are worked on in parts of so many bytes, which fit a core's cache
 MAP_BITS = 26  # size of the tables that say which blocks matter; a false entry costs work, not correctness
 PART_BYTES = 4096  # of such a table, made in one task
 COUNT_BITS = 30  # of an anchor's hash that are counted to fill such a table
@@ -36,6 +37,8 @@ MOST_BLOCKS = 2_000
 BATCH_BLOCKS = 20_000
 #: Starts and ends of removed spans are broadcast up to this many; beyond, the join shuffles.
 BROADCAST_SPANS = 4_000_000
+#: So many ids with several texts are broadcast at most; beyond, the join shuffles.
+BROADCAST_IDS = 1_000_000
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 PLACE = "doc_id long, version long, start int"
@@ -54,6 +57,12 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data),), np.uint64, padded, strides=(1,))
 
 
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``_STEP`` and of its inverse, for each place of a part of the texts."""
+    return tuple(np.cumprod(np.full(1 << PLACE_BITS, step, np.uint64)) for step in (_STEP, pow(_STEP, -1, 1 << 64)))
+
+
 def _blocks(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Blocks of windows in texts that stand on end: ``at`` (first window), ``n``, ``anchor`` and ``block`` (hashes)."""
     reach = (1 << PLACE_BITS) - WINDOW
@@ -67,7 +76,8 @@ def _blocks_from(data: np.ndarray, starts: np.ndarray, offset: int) -> dict[str,
         return {"at": np.empty(0, np.int64), "n": np.empty(0, np.int64), "anchor": np.empty(0, np.int64), "block": np.empty(0, np.int64)}
     grams = _mixed(_eights(data))
     last = len(data) - ANCHOR + 1
-    anchors = _mixed(grams[:last] ^ grams[8 : last + 8] * np.uint64(3) ^ grams[12 : last + 12] * np.uint64(5))
+    pairs = _mixed(grams[:-8] ^ grams[8:] * np.uint64(3))
+    anchors = _mixed(pairs[:last] ^ pairs[16 : last + 16] * np.uint64(3) ^ grams[32 : last + 32] * np.uint64(5))
     low = np.uint64((1 << PLACE_BITS) - 1)
     least, width = anchors & ~low | np.arange(last, dtype=np.uint64), 1
     while 2 * width <= PICKS:
@@ -84,9 +94,8 @@ def _blocks_from(data: np.ndarray, starts: np.ndarray, offset: int) -> dict[str,
     keep = stop > first
     first, stop = first[keep], stop[keep]
     # hash of a block's bytes, from running sums of its eight-byte strings
-    powers = np.cumprod(np.full(len(grams), _STEP, np.uint64))
-    inverse = np.cumprod(np.full(len(grams), pow(_STEP, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers)])
+    powers, inverse = _powers()
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers[: len(grams)])])
     content = (sums[stop + WINDOW - 8] - sums[first]) * inverse[first]
     shape = ((place[first] - first) << 8 | (stop - first)).astype(np.uint64)
     return {
@@ -322,8 +331,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id are ordered by a hash of their texts; rows that are alike count as one.
     """
     smallest = F.lit(-(2**63)).cast("long")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text")).withColumn("version", F.xxhash64("text"))
-    keyed = rows.withColumn("doc_id", F.coalesce("doc_id", smallest))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("doc_id"), filled("text"))
+    # a hash of the text goes along only where it tells rows of one id apart: in shuffles it doesn't compress
+    version = F.xxhash64("text")
+    several = rows.groupBy("doc_id").agg(F.min(version).alias("least"), F.max(version).alias("most")).where("least != most")
+    several = broadcast_if_small(stored(several.select("doc_id", F.lit(True).alias("several")), "several"), BROADCAST_IDS)
+    keyed = rows.join(several, "doc_id", "left").select("doc_id", "text", F.when(F.col("several"), version).otherwise(F.lit(0)).alias("version"))
     found = repeated_spans(keyed)
     if found.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0] <= BROADCAST_SPANS:
         found = F.broadcast(found)
