@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -283,8 +284,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                spans = [_covered(blocks) for blocks in part.column("blocks").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(spans, pa.list_(pa.int32()))], names=["doc_id", "version", "spans"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], _covered(part.column("blocks"))], names=["doc_id", "version", "spans"])
 
     blocks = repeated_blocks(texts)
     place = F.struct("doc_id", "version", "start")
@@ -301,23 +301,24 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return stored(places.mapInArrow(merge, "doc_id long, version long, spans array<int>"), "repeated")
 
 
-def _covered(blocks: list[dict]) -> list[int]:
-    """The spans that the repeated windows of one text's blocks cover, merged where they meet."""
-    runs = []
-    for block in blocks:
-        if block["flags"] is None:
-            runs.append((block["start"], block["start"] + block["n"]))
-        else:
-            flags = np.unpackbits(np.frombuffer(block["flags"], np.uint8))[: block["n"]].astype(np.int8)
-            edges = np.flatnonzero(np.diff(flags, prepend=0, append=0)) + block["start"]
-            runs += zip(edges[::2].tolist(), edges[1::2].tolist())
-    spans: list[int] = []
-    for first, stop in sorted(runs):
-        if spans and first <= spans[-1]:
-            spans[-1] = max(spans[-1], stop + WINDOW - 1)
-        else:
-            spans += [first, stop + WINDOW - 1]
-    return spans
+def _covered(blocks: pa.ListArray) -> pa.ListArray:
+    """The spans that the repeated windows of each text's blocks cover, merged where they meet."""
+    text = np.repeat(np.arange(len(blocks)), pc.list_value_length(blocks).to_numpy())
+    start, n, flags = blocks.flatten().flatten()
+    # places of all texts on one scale, so that texts never meet
+    at, n, whole = start.to_numpy() + (text << 32), n.to_numpy(), flags.is_null().to_numpy(False)
+    packed = np.frombuffer(b"".join(flags.drop_null().to_pylist()), np.uint8).reshape(-1, -(-PICKS // 8))
+    edges = np.diff(np.unpackbits(packed, axis=1).astype(np.int8), axis=1, prepend=0, append=0)
+    (up, first), (down, stop) = np.nonzero(edges > 0), np.nonzero(edges < 0)
+    begins = np.concatenate([at[whole], at[~whole][up] + first])
+    ends = np.concatenate([at[whole] + n[whole], at[~whole][down] + stop]) + WINDOW - 1
+    order = np.argsort(begins)
+    begins, ends = begins[order], np.maximum.accumulate(ends[order])
+    fresh = np.flatnonzero(np.append(True, begins[1:] > ends[:-1]))
+    spans = np.stack([begins[fresh], ends[np.append(fresh[1:], len(ends)) - 1]], axis=1)
+    sizes = 2 * np.bincount(spans[:, 0] >> 32, minlength=len(blocks))
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array((spans & 0xFFFFFFFF).ravel(), pa.int32()))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
