@@ -129,8 +129,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def _neighbour_min(pairs: DataFrame) -> DataFrame:
-    """(``u``, ``m``): the smallest of u and its neighbours in ``pairs`` (``u``, ``v``)."""
-    return pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    """(``u``, ``m``): the smallest of u and its neighbours in ``pairs`` (``u``, ``v``).
+
+    Checkpointed, so that a join with it reads both sides from plain shuffles:
+    only then does Spark split the rows of a node of very high degree.
+    """
+    return materialize(pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
 
 
 def _large_star(g: DataFrame) -> DataFrame:
