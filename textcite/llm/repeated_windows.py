@@ -314,8 +314,9 @@ def _covered(blocks: pa.ListArray) -> pa.ListArray:
     ends = np.concatenate([at[whole] + n[whole], at[~whole][down] + stop]) + WINDOW - 1
     order = np.argsort(begins)
     begins, ends = begins[order], np.maximum.accumulate(ends[order])
-    fresh = np.flatnonzero(np.append(True, begins[1:] > ends[:-1]))
-    spans = np.stack([begins[fresh], ends[np.append(fresh[1:], len(ends)) - 1]], axis=1)
+    # no window at all may repeat: blocks can share their anchor alone
+    fresh = np.flatnonzero(np.append(True, begins[1:] > ends[:-1])[: len(begins)])
+    spans = np.stack([begins[fresh], ends[np.append(fresh[1:], len(ends))[: len(fresh)] - 1]], axis=1)
     sizes = 2 * np.bincount(spans[:, 0] >> 32, minlength=len(blocks))
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.array((spans & 0xFFFFFFFF).ravel(), pa.int32()))
