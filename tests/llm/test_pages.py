@@ -77,3 +77,9 @@ def test_branches_alike_on_all_pages_of_a_site_are_left_out(spark):
 def test_articles_stay_when_all_pages_are_copies(spark):
     rows = [(i, "http://a.example/", PAGE % "<article><h1>A</h1><p>B") for i in range(20)]
     assert {r.text for r in site_style_tree.extract_text(pages(spark, rows)).collect()} == {"A\nB"}
+
+
+def test_classes_that_only_contain_a_side_word_leave_no_text_out():
+    page = '<body class="has-sidebar no-comments"><main role=main class=search><article class="post category-social">%s</article></main>'
+    assert site_style_tree.main_text(page % "<p>A<div class='entry share-wide'>B</div><div class='share'>C</div>") == "A\nB"
+    assert site_style_tree.main_text("<body class=login><div class='text with-footer'>A</div><div id=ad-2 class=wide>B</div>") == "A"

@@ -30,7 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LEFT_OUT = frozenset(
     "head script style noscript template iframe svg nav header footer aside form button select textarea dialog menu object canvas audio video".split()
 )
-# Words in classes, ids and roles of branches that are not the article.
+# Words that make up classes, ids and roles of branches that are not the article.
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsored sponsor promo banner cookie cookies consent notice notices nav navbar navigation menu breadcrumb "
     "breadcrumbs sidebar aside footer header masthead comment comments disqus reply replies share social related newsletter subscribe popup modal "
@@ -48,6 +48,20 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 BORDERS = frozenset("ul ol dl table article main section body html div".split())
 
 
+# They hold the article, whatever their classes say of the page ("has-sidebar", "no-comments").
+PAGE_PARTS = frozenset("html body main article".split())
+
+
+def _names_side(label: str) -> bool:
+    """Whether a class, id or role consists of side words, as "ad", "cookie-notice" or "sidebar_2" do.
+
+    One that only contains such a word ("post social-post") says too little;
+    what the branch holds on the site's pages decides then.
+    """
+    words = re.findall("[^\\W\\d_]+", label.lower())
+    return bool(words) and SIDE_WORDS.issuperset(words)
+
+
 class Element:
     """An element with its style path: names and classes from the root down."""
 
@@ -74,9 +88,9 @@ class TreeBuilder(HTMLParser):
             if tag == "br":
                 self.open[-1].parts.append(" ")
             return
-        label = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        is_side = tag in LEFT_OUT or not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", label.lower()))
-        element = Element(tag, f"{self.open[-1].path}/{tag}.{re.sub('[0-9]+', '', label)}", is_side)
+        labels = [value for name, value in attrs if name in ("class", "id", "role") and value]
+        is_side = tag in LEFT_OUT or tag not in PAGE_PARTS and any(map(_names_side, labels))
+        element = Element(tag, f"{self.open[-1].path}/{tag}.{re.sub('[0-9]+', '', ' '.join(labels))}", is_side)
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
