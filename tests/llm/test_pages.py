@@ -83,3 +83,14 @@ def test_classes_that_only_contain_a_side_word_leave_no_text_out():
     page = '<body class="has-sidebar no-comments"><main role=main class=search><article class="post category-social">%s</article></main>'
     assert site_style_tree.main_text(page % "<p>A<div class='entry share-wide'>B</div><div class='share'>C</div>") == "A\nB"
     assert site_style_tree.main_text("<body class=login><div class='text with-footer'>A</div><div id=ad-2 class=wide>B</div>") == "A"
+
+
+def test_copies_of_a_page_do_not_make_its_text_template(spark):
+    def html(i):
+        return f"<body><div class=x>Menu</div><div class=y><p>Text {i}</p></div>"
+
+    many = [(i, "http://a.example/", html(max(0, i - 90))) for i in range(100)]
+    few = [(i, "http://b.example/", html(i % 4)) for i in range(100, 120)]
+    found = {r.page_id: r.text for r in site_style_tree.extract_text(pages(spark, many + few)).collect()}
+    assert [found[i] for i in range(100)] == [f"Text {max(0, i - 90)}" for i in range(100)]
+    assert [found[i] for i in range(100, 120)] == [f"Menu\nText {i % 4}" for i in range(100, 120)]

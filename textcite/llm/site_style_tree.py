@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textcite.llm.batches import broadcast_if_small, slices, stored
 
-#: Branches whose importance (0 to 1) is lower are left out, if at least so many pages of the site have them.
+#: Branches whose importance (0 to 1) is lower are left out, if at least so many different pages of the site have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 5
 BROADCAST_ROWS = 1_000_000
 
@@ -188,17 +188,23 @@ def template_branches(pages: DataFrame) -> DataFrame:
 
     A branch's importance is the entropy of its presentations or of its
     contents over the pages that have it, whichever is larger, as a share of
-    the most it could be.  Articles, and branches that hold them, stay.
+    the most it could be.  Pages whose branches are all alike count as one:
+    a page that is often repeated says nothing about the template.  Articles,
+    and branches that hold them, stay.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [(host, *b) for host, html in zip(*(batch.column(k).to_pylist() for k in ("host", "html"))) for b in branches(html)]
-            types = pa.string(), pa.string(), pa.int64(), pa.int64()
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, types)]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "style", "content"])
-
-    seen = pages.mapInArrow(collect, "host string, path string, style long, content long")
+            rows = []
+            for host, html in zip(*(batch.column(k).to_pylist() for k in ("host", "html"))):
+                found = branches(html)
+                page = xxhash.xxh3_64_intdigest(repr(found)) >> 1
+                rows += [(host, page, *branch) for branch in found]
+            types = pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, types)]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "page", "path", "style", "content"])
+
+    seen = pages.mapInArrow(collect, "host string, page long, path string, style long, content long").distinct()
     kinds = F.explode(F.map_from_arrays(F.array(F.lit("style"), F.lit("content")), F.array("style", "content"))).alias("kind", "value")
     counts = seen.select("host", "path", kinds).groupBy("host", "path", "kind", "value").agg(F.count("*").alias("c"))
     sums = counts.groupBy("host", "path", "kind").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.ln("c")).alias("s"))
