@@ -1,13 +1,14 @@
 """Benchmark items that occur inside training documents.
 
 An item is found in a document when the document holds at least a given share
-of the item's shingles (runs of five words).  A MinHash sketch finds the
+of the item's shingles (runs of five words; an item of fewer words is one run,
+of its own length).  A MinHash sketch finds the
 candidates: of an item with n shingles, any n - ceil(share * n) + 1 must
 include one that the document holds, so the item's smallest hashes, that many
-of them, miss no document.  Items are partitioned by size, because the sketch
-of a short item reaches further up the hash range than that of a long one: for
-each size class, documents are searched only below the class's highest
-sketched hash.  Candidates are then verified by comparing the shingles
+of them, miss no document.  Each length of runs is searched only below the highest
+hash that a sketch has there.  Within a length items need no classes by size:
+shingles meet sketches by equal hashes, so none is compared beyond the reach of
+an item's own sketch.  Candidates are then verified by comparing the shingles
 themselves.  Everything runs on DataFrame functions.
 """
 
@@ -29,46 +30,59 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[ \t-\r]+"), "")
 
 
-def shingles(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per run of five words: ``key``, ``at`` (its first word's place) and ``words`` (all words of the text).
+def shingles(rows: DataFrame, key: str, text: str, short: tuple[int, ...] = ()) -> DataFrame:
+    """One row per run of five words: ``key``, ``at`` (its first word's place), ``length`` and ``words`` (all words of the text).
 
     A text of fewer words gives one row at 0; a text without words gives none.
+    Runs of the lengths in ``short`` are added.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
     split = rows.select(F.col(key), _words(text).alias("words")).where(F.size("words") > 0)
-    return split.select(key, "words", F.explode(starts).alias("at"))
+    length = F.explode(F.array(*map(F.lit, (SHINGLE_WORDS, *short)))) if short else F.lit(SHINGLE_WORDS)
+    runs = split.select(key, "words", length.alias("length"))
+    if short:
+        runs = runs.where((F.size("words") >= F.col("length")) | (F.col("length") == SHINGLE_WORDS))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("length"), F.lit(0)))
+    return runs.select(key, "words", "length", F.explode(starts).alias("at"))
 
 
-def _run() -> list[Column]:
-    return [F.get("words", F.col("at") + k) for k in range(SHINGLE_WORDS)]
+def _run(short: tuple[int, ...] = ()) -> list[Column]:
+    """The words of a run, null after its end."""
+    words = [F.get("words", F.col("at") + k) for k in range(SHINGLE_WORDS)]
+    return [F.when(F.col("length") > k, word) for k, word in enumerate(words)] if short else words
 
 
 def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Items held by documents: ``doc_id``, ``item_id``, ``containment`` (share of the item's distinct shingles).
 
     One row per pair with at least ``containment``.  Letter case and white
-    space don't matter.  An item of fewer than five words is only found as a
-    whole document; items and documents without words, null texts or null ids
+    space don't matter.  An item of fewer than five words is found wherever its
+    words stand in a row; items and documents without words, null texts or null ids
     are never found.  Repeated rows count once, other columns are ignored.
     """
-    hashed = F.xxhash64(*_run())
     wanted = items.where(F.col("item_id").isNotNull()).select("item_id", "text")
     parts = materialize(
-        shingles(wanted, "item_id", "text").select("item_id", hashed.alias("hash"), F.concat_ws(" ", *_run()).alias("shingle")).distinct()
+        shingles(wanted, "item_id", "text")
+        .select("item_id", F.least(F.size("words"), F.col("length")).alias("length"), F.xxhash64(*_run()).alias("hash"), F.concat_ws(" ", *_run()).alias("shingle"))
+        .distinct()
     )
-    sizes = parts.groupBy("item_id").agg(F.count("*").alias("n"), F.sort_array(F.collect_set("hash")).alias("hashes"))
+    sizes = parts.groupBy("item_id", "length").agg(F.count("*").alias("n"), F.sort_array(F.collect_set("hash")).alias("hashes"))
     missing = F.floor((1 - F.lit(containment)) * F.col("n") + 1e-9).cast("int")
     sketch = materialize(
-        sizes.select("item_id", "n", F.floor(F.log2("n")).alias("size_class"), F.explode(F.slice("hashes", F.lit(1), missing + 1)).alias("hash"))
+        sizes.select("item_id", "n", "length", F.explode(F.slice("hashes", F.lit(1), missing + 1)).alias("hash"))
     )
-    reach = sketch.groupBy("size_class").agg(F.max("hash").alias("top")).agg(F.max("top")).scalar()
+    tops = dict(sketch.groupBy("length").agg(F.max("hash")).collect())  # SHINGLE_WORDS rows at most
+    short = tuple(sorted(tops.keys() - {SHINGLE_WORDS}))
+    reach = F.lit(tops.get(SHINGLE_WORDS)).cast("long")
+    for length in short:
+        reach = F.when(F.col("length") == length, F.lit(tops[length])).otherwise(reach)
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    low = shingles(texts, "doc_id", "text").select("doc_id", hashed.alias("hash")).where(F.col("hash") <= reach)
+    runs = shingles(texts, "doc_id", "text", short).select("doc_id", "length", F.xxhash64(*_run(short)).alias("hash"))
+    low = runs.where(F.col("hash") <= reach).select("doc_id", "hash")
     candidates = materialize(low.join(broadcast_if_small(sketch.select("item_id", "hash", "n"), BROADCAST_ROWS), "hash").select("doc_id", "item_id", "n").distinct())
 
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = shingles(suspects, "doc_id", "text").select("doc_id", F.concat_ws(" ", *_run()).alias("shingle"))
+    held = shingles(suspects, "doc_id", "text", short).select("doc_id", F.concat_ws(" ", *_run(short)).alias("shingle"))
     matched = held.join(broadcast_if_small(parts.select("item_id", "shingle"), BROADCAST_ROWS), "shingle").distinct()
     found = matched.groupBy("doc_id", "item_id").agg(F.count("*").alias("held"))
     share = found.join(candidates, ["doc_id", "item_id"]).withColumn("containment", F.col("held") / F.col("n"))
