@@ -110,6 +110,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+#: Column that tells rows apart while a stage picks some of them.
+ROW_KEY = "__row_key"
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """``rows``, written out with a ``ROW_KEY`` of their own each, as ids can be null or repeated."""
+    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     """``rows``, marked for broadcast if there are ``most_rows`` or fewer; else Spark picks the join."""
     return F.broadcast(rows) if rows.count() <= most_rows else rows

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import filled, slices
+from textcite.llm.batches import ROW_KEY, filled, keyed, slices
 from textcite.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -62,21 +62,26 @@ def _counts(text: str) -> tuple[int, ...]:
     )
 
 
-def rule_counts(docs: DataFrame) -> DataFrame:
+def rule_counts(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Counts of each row of ``docs`` (``doc_id``, ``text``), one row each; a null text has no words.
 
     Words are runs of characters other than blanks and the control characters
     tab to carriage return.  ``n_repeat_words`` counts the words in three-word
     windows that the text holds twice or more, ``n_dup_lines`` the lines with
-    a word that equal an earlier line.
+    a word that equal an earlier line.  Columns of longs in ``carried`` come along.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = np.array([_counts(text) for text in batch.column("text").to_pylist()], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, rows.T)], names=["doc_id", *COUNTS])
+            columns = [batch.column("doc_id"), *map(pa.array, rows.T), *map(batch.column, carried)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *COUNTS, *carried])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text")).mapInArrow(count, STATS_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text"), *carried).mapInArrow(count, _schema(carried))
+
+
+def _schema(carried: tuple[str, ...]) -> str:
+    return ", ".join([STATS_SCHEMA, *(f"{name} long" for name in carried)])
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -149,7 +154,7 @@ def threshold(scores: DataFrame) -> float:
     return float(best[len(best) // 2] + 1) / STEPS
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Judge each row of ``docs`` (``doc_id``, ``text``) with the help of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Returns ``doc_id``, the counts of :func:`rule_counts`, ``base_failed`` (too
@@ -157,8 +162,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     document that fails the base rules is not kept whatever its score.  Labels
     that are null or name no document are left out; without labels only the
     base rules decide.  Repeated rows are judged alike.
+    Columns of longs in ``carried`` come along.
     """
-    counts = materialize(rule_counts(docs))
+    counts = materialize(rule_counts(docs, carried))
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = counts.join(known, "doc_id")
     order = F.xxhash64("doc_id"), F.col("doc_id")
@@ -172,13 +178,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             rows = np.column_stack([np.asarray(batch.column(name)) for name in COUNTS])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.score(features(rows)))], names=[*batch.schema.names, "score"])
 
-    scored = counts.mapInArrow(score, STATS_SCHEMA + ", score double")
+    scored = counts.mapInArrow(score, _schema(carried) + ", score double")
     limit = threshold(scored.join(known, "doc_id").select("quality", "score"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") < limit))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns; a null ``doc_id`` is not kept."""
-    kept = judge_quality(docs, labels).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    rows = keyed(docs)
+    kept = judge_quality(rows, labels, (ROW_KEY,)).where("kept").select(ROW_KEY)
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)

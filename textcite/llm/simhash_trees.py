@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import filled, slices
+from textcite.llm.batches import ROW_KEY, filled, keyed, slices
 from textcite.operators.graph import connected_components
 from textcite.session import materialize
 
@@ -188,6 +188,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with all their columns."""
-    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of ``docs`` for each group, that with the smallest ``doc_id``, with all its columns; null ids come last."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = rows.select(ROW_KEY, F.col("doc_id").cast("long").alias("id"))
+    members = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(ids, ROW_KEY)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id").alias("last"), "id", ROW_KEY)).alias("first"))
+    return rows.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
