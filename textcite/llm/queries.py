@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textcite.llm import (
     context_tree,
     decontamination,
+    filter_audit,
     piece_codec,
     quality_forest,
     repeated_windows,
@@ -103,3 +104,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc_files.write_archives(table(spark, folder, "pages"), out)
     warc_files.normalise_archives(spark, out)
     return warc_files.read_archives(spark, out).drop("url", "payload")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from all documents, in every order, by language."""
+    return filter_audit.audit_filters(filter_audit.judge_texts(table(spark, folder, "documents"), table(spark, folder, "labels")))
