@@ -350,3 +350,40 @@ RISING_PAPERS_SQL = f"""WITH {_CITATIONS}, listed AS (
 )
 SELECT month, row_number() OVER (PARTITION BY month ORDER BY gain DESC, id)::INTEGER AS rank, id, cites, gain
 FROM g WHERE gain > 0 QUALIFY rank <= 10"""
+
+
+_ALL_LINES = " UNION ALL ".join(
+    f"SELECT '{kind}' AS kind, path, byte_offset, line FROM {table}"
+    for kind, table in (
+        ("corpus", "corpus_lines"), ("papers", "paper_lines"), ("citations", "citation_lines"),
+        ("titles", "title_lines"), ("counts", "count_lines"),
+    )
+)
+
+INPUT_AUDIT_SQL = f"""WITH stored AS (
+  SELECT kind, path, byte_offset, max(strlen(line)) + 1 AS size, count(*) AS n FROM ({_ALL_LINES})
+  GROUP BY ALL
+), placed AS (
+  SELECT *, coalesce(lag(byte_offset + size) OVER (PARTITION BY kind, path ORDER BY byte_offset), 0) AS before FROM stored
+), found AS (
+  SELECT kind, path, count(*) AS lines, sum(n) - count(*) AS repeats, sum(size) AS bytes,
+         count(*) FILTER (byte_offset <> before) AS gaps
+  FROM placed GROUP BY ALL
+), wanted AS (
+  SELECT DISTINCT kind, path, true AS listed FROM input_files
+  WHERE kind IN ('corpus', 'papers', 'citations', 'titles', 'counts')
+)
+SELECT kind, path, coalesce(listed, false) AS listed, coalesce(lines, 0)::BIGINT, coalesce(repeats, 0)::BIGINT,
+       coalesce(bytes, 0)::BIGINT, coalesce(gaps, 0)::BIGINT, coalesce(listed AND lines > 0 AND gaps = 0, false)
+FROM found FULL JOIN wanted USING (kind, path)
+WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$')"""
+
+PAPER_CATALOGUE_SQL = f"""WITH {_TITLES}, {_CITATIONS}, {_kv("paper_lines", "pap")}, parts AS (
+  SELECT value AS id, key AS title, 0 AS abstracts, 0 AS words, 0 AS refs, 0 AS cited_by FROM tit WHERE has_tab
+  UNION ALL SELECT key, NULL, 1, len(regexp_extract_all(value, {_WORD})), 0, 0 FROM pap WHERE has_tab
+  UNION ALL SELECT key, NULL, 0, 0, 1, 0 FROM cit WHERE has_tab
+  UNION ALL SELECT value, NULL, 0, 0, 0, 1 FROM cit WHERE has_tab
+)
+SELECT id, coalesce(list_sort(list(DISTINCT title) FILTER (title IS NOT NULL)), []) AS titles,
+       sum(abstracts)::BIGINT, sum(words)::BIGINT, sum(refs)::BIGINT, sum(cited_by)::BIGINT
+FROM parts WHERE id <> '' GROUP BY id"""

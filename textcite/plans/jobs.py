@@ -13,6 +13,7 @@ its own earlier run).  A failure raises, so ``spark-submit`` exits non-zero.
 * ``top_words``          word_count, then top_n over its output
 * ``most_cited_titles``  citation, then title_join of all titles against ``out/topN``
 * ``clean_top_n``        top_n after bad count lines were set aside in a quarantine folder
+* ``paper_catalogue``    title, abstract and citation folders -> a Parquet table with one row per paper
 * ``validate_counts``    ``item TAB count`` folder -> strict parse, bad lines to a quarantine folder
 
 Count tables are kept once in memory-and-disk storage while both the full
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcite.functions.tokens import strict_long
-from textcite.operators import citations, ngrams, ranking, titles, words
+from textcite.operators import catalogue, citations, ngrams, ranking, titles, words
 from textcite.session import materialize
 from textcite.sources import fs
 from textcite.sources.lines import kv_columns
@@ -200,6 +201,12 @@ def title_join_job(spark: SparkSession, titles_dir: str, counts_dir: str, out: s
     write_kv(titles.pair_join(title_rows, count_rows), "label", "value", out, sort=False)
 
 
+def paper_catalogue_job(spark: SparkSession, titles_dir: str, papers_dir: str, citations_dir: str, out: str) -> None:
+    """Everything that title, abstract and citation folders tell about each paper, as a Parquet table in the new folder ``out``."""
+    folders = (read_kv_folder(spark, folder) for folder in (titles_dir, papers_dir, citations_dir))
+    catalogue.paper_catalogue(*folders).write.mode("errorifexists").parquet(out)
+
+
 def top_words_job(spark: SparkSession, in_dir: str, counts_out: str, top_out: str, n: int = 10) -> dict:
     """Word counts into ``counts_out``, then the top ``n`` words from them into ``top_out``."""
     totals = word_count_job(spark, in_dir, counts_out)
@@ -218,7 +225,8 @@ def most_cited_titles_job(
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one text or citation batch job.")
     parser.add_argument("job", choices=["word_count", "word_count_sharded", "trigram", "citation", "top_n",
-                                        "title_join", "top_words", "most_cited_titles", "validate_counts", "clean_top_n"])
+                                        "title_join", "top_words", "most_cited_titles", "validate_counts", "clean_top_n",
+                                        "paper_catalogue"])
     parser.add_argument("paths", nargs="+", help="input folder(s), then output folder(s)")
     parser.add_argument("-n", type=int, default=10, help="top-N size (default 10)")
     parser.add_argument("--shards", type=int, default=2)
@@ -246,6 +254,8 @@ def main(argv: list[str] | None = None) -> None:
         result = {"lines": parsed.count(), "invalid": parsed.where(~F.col("valid")).count()}
     elif args.job == "most_cited_titles":
         most_cited_titles_job(spark, p[0], p[1], p[2], p[3], args.n)
+    elif args.job == "paper_catalogue":
+        paper_catalogue_job(spark, p[0], p[1], p[2], p[3])
     elif args.job == "clean_top_n":
         clean_top_n_job(spark, p[0], p[1], p[2], p[3], args.n)
     if result is not None:

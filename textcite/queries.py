@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcite.functions.tokens import label
-from textcite.operators import citations, counts, files, graph, ngrams, ranking, sketches, titles, words
+from textcite.operators import audit, citations, counts, files, graph, ngrams, phrases, ranking, sketches, titles, words
 from textcite.session import work_folder
 from textcite.sources import tables as T
 from textcite.sources.lines import kv_pieces, once, text_rows
@@ -317,6 +317,22 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return ngrams.collocations(ngrams.ngram_count(_abstracts(spark, folder), 2))
 
 
+def frequent_phrases(spark: SparkSession, folder: str, min_freq: int = phrases.DEFAULT_MIN_FREQ) -> DataFrame:
+    """Phrases of two or more words that recur in abstracts, of any length."""
+    return phrases.frequent_phrases(_abstracts(spark, folder), min_freq)
+
+
 def search_abstracts(spark: SparkSession, folder: str, text: str = "Kaiferica teiven") -> DataFrame:
     """The 10 papers whose abstracts match the words of ``text`` best."""
     return words.search(_papers(spark, folder), text, TOP)
+
+
+# ---------------------------------------------------------------- inputs
+
+LINE_TABLES = {"corpus": T.CORPUS, "papers": T.PAPERS, "citations": T.CITATIONS, "titles": T.TITLES, "counts": T.COUNTS}
+
+
+def input_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each input file was listed, delivered and whole, over all five line tables."""
+    tables = {kind: read_table(spark, folder, name) for kind, name in LINE_TABLES.items()}
+    return audit.audit_files(tables, read_table(spark, folder, T.INPUT_FILES))
