@@ -340,6 +340,20 @@ SEARCH_ABSTRACTS_SQL = f"""WITH {_PAPER_WORDS}, tf AS (
 SELECT row_number() OVER (ORDER BY score DESC, paper_id)::INTEGER AS rank, paper_id, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10"""
 
+INDEXED_SEARCH_SQL = f"""WITH {_PAPER_WORDS}, tf AS (
+  SELECT key, word, count(*) AS tf FROM pw GROUP BY key, word
+), df AS (
+  SELECT word, count(*) AS df FROM tf GROUP BY word
+), sought(search, word) AS (
+  VALUES ('Kaiferica teiven', 'kaiferica'), ('Kaiferica teiven', 'teiven'), ('the most Краволь', 'the'),
+         ('the most Краволь', 'most'), ('the most Краволь', 'краволь'), ('caféra', 'caféra')
+), scored AS (
+  SELECT search, key AS paper_id, sum(tf * ln((SELECT count(DISTINCT key) FROM tf)::DOUBLE / df)) AS score
+  FROM tf JOIN df USING (word) JOIN sought USING (word) GROUP BY ALL
+)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY score DESC, paper_id)::INTEGER AS rank, paper_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
 RISING_PAPERS_SQL = f"""WITH {_CITATIONS}, listed AS (
   SELECT path, date_trunc('month', arg_min(modified_at, (arrived_at, modified_at)))::DATE AS month FROM input_files GROUP BY path
 ), m AS (

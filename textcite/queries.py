@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textcite.functions.tokens import label
 from textcite.operators import audit, citations, counts, files, graph, ngrams, phrases, ranking, sketches, titles, words
+from textcite.plans import search_index
 from textcite.session import work_folder
 from textcite.sources import tables as T
 from textcite.sources.lines import kv_pieces, once, text_rows
@@ -327,6 +328,16 @@ def search_abstracts(spark: SparkSession, folder: str, text: str = "Kaiferica te
     return words.search(_papers(spark, folder), text, TOP)
 
 
+SEARCHES = ("Kaiferica teiven", "the most Краволь", "caféra")
+
+
+def indexed_search(spark: SparkSession, folder: str, texts: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """The 10 papers whose abstracts match each of ``texts`` best, from an index built for them."""
+    index = work_folder(spark, "search-index")
+    search_index.build_index(_papers(spark, folder), index)
+    return search_index.search_index(spark, index, list(texts), TOP)
+
+
 # ---------------------------------------------------------------- inputs
 
 LINE_TABLES = {"corpus": T.CORPUS, "papers": T.PAPERS, "citations": T.CITATIONS, "titles": T.TITLES, "counts": T.COUNTS}
