@@ -88,34 +88,62 @@ def test_citation_job_files(spark, scratch_dir):
         jobs.citation_job(spark, src, out, n=3)
 
 
-def test_citation_job_resume_completes_a_stopped_run(spark, scratch_dir):
+# what runs stopped at different points leave behind, made up here: nothing, hidden task
+# output, some part files, part files and the staging folder of an interrupted resume
+STOPPED = [
+    {},
+    {"_temporary/0/task_0/part-00000-stale": b"stale\t5\n"},
+    {"_temporary/0/task_0/part-00001-stale": b"stale\t5\n", "part-00000-stale": b"stale\t5\n"},
+    {"_attempt-1/part-00001-stale": b"stale\t5\n", "_attempt-1/_SUCCESS": b"", "part-00000-stale": b"stale\t5\n"},
+]
+
+
+@pytest.mark.parametrize("left", STOPPED)
+def test_resume_ends_like_a_clean_run(spark, scratch_dir, left):
     src = write_files(os.path.join(scratch_dir, "cites"), {"part-0": CITES})
     clean = os.path.join(scratch_dir, "clean")
     jobs.citation_job(spark, src, clean, n=3)
-    # a run stopped before its commit leaves only hidden task output behind (made up here)
-    resumed = os.path.join(scratch_dir, "resumed")
-    write_files(resumed, {"_temporary/0/task_0/part-00000-stale": b"stale\t5\n"})
+    resumed = write_files(os.path.join(scratch_dir, "resumed"), left)
     top = jobs.citation_job(spark, src, resumed, n=3, resume=True)
     assert part_lines(os.path.join(resumed, "topN")) == part_lines(os.path.join(clean, "topN"))
     assert sorted(sum(part_lines(resumed), [])) == sorted(sum(part_lines(clean), []))
     assert os.path.exists(os.path.join(resumed, "_SUCCESS"))
     assert len(top.collect()) == 3
+    kept = [name for _, _, names in os.walk(resumed) for name in names if name.endswith("stale")]
+    assert len(kept) == sum(name.endswith("stale") for name in left)
     # a second resume finds both folders committed and writes nothing
-    before = sorted(os.listdir(os.path.join(resumed, "topN")))
+    before = [sorted(os.listdir(folder)) for folder in (resumed, os.path.join(resumed, "topN"))]
     jobs.citation_job(spark, src, resumed, n=3, resume=True)
-    assert sorted(os.listdir(os.path.join(resumed, "topN"))) == before
+    assert [sorted(os.listdir(folder)) for folder in (resumed, os.path.join(resumed, "topN"))] == before
 
 
-def test_resume_reuses_committed_counts_and_refuses_visible_leftovers(spark, scratch_dir):
+def test_resume_finishes_a_partial_top_list(spark, scratch_dir):
     src = write_files(os.path.join(scratch_dir, "cites"), {"part-0": CITES})
     out = os.path.join(scratch_dir, "out")
     jobs.citation_job(spark, src, out, n=3)
-    counts_before = sorted(os.listdir(out))
-    top = jobs.citation_job(spark, src, out, n=3, resume=True)
-    assert sorted(os.listdir(out)) == counts_before and len(top.collect()) == 3
-    broken = write_files(os.path.join(scratch_dir, "broken"), {"part-00000-stray": b"stray\t1\n"})
-    with pytest.raises(RuntimeError, match="uncommitted"):
-        jobs.citation_job(spark, src, broken, n=3, resume=True)
+    half = os.path.join(scratch_dir, "half")
+    counts = {name: open(os.path.join(out, name), "rb").read() for name in os.listdir(out) if name.startswith(("part-", "_SUCCESS"))}
+    write_files(half, counts | {"topN/part-00000-stale": b"stale\t5\n"})
+    jobs.citation_job(spark, src, half, n=3, resume=True)
+    assert part_lines(os.path.join(half, "topN")) == part_lines(os.path.join(out, "topN"))
+    assert part_lines(half) == part_lines(out)
+
+
+def test_resume_refuses_a_folder_of_other_files(spark, scratch_dir):
+    src = write_files(os.path.join(scratch_dir, "cites"), {"part-0": CITES})
+    other = write_files(os.path.join(scratch_dir, "other"), {"notes.txt": b"keep"})
+    with pytest.raises(RuntimeError, match="no job wrote"):
+        jobs.citation_job(spark, src, other, n=3, resume=True)
+    assert os.listdir(other) == ["notes.txt"]
+
+
+def test_only_top_lists_of_jobs_are_skipped(spark, scratch_dir):
+    plain = write_files(os.path.join(scratch_dir, "plain"), {"a": b"1\t2\n", "topN/b": b"3\t2\n", "x/topN/c": b"4\t2\n"})
+    assert read_text_lines(spark, plain).count() == 3
+    out = os.path.join(scratch_dir, "out")
+    jobs.citation_job(spark, plain, out, n=3)
+    assert [r.line for r in read_text_lines(spark, out).collect()] == ["2\t3"]
+    assert read_text_lines(spark, os.path.join(out, "topN")).count() == 1
 
 
 def test_trigram_job(spark, scratch_dir):

@@ -37,6 +37,7 @@ from textcite.sources import fs
 from textcite.sources.lines import kv_columns
 from textcite.sources.text_files import (
     TOP_FOLDER,
+    TOP_MARKER,
     kv_line,
     read_kv_folder,
     read_text_lines,
@@ -53,24 +54,27 @@ def _ascending(key: str) -> list:
 def _write_lines(spark: SparkSession, lines: DataFrame, folder: str, resume: bool) -> None:
     """Write one ``value`` text column into ``folder``, committing it with ``_SUCCESS``.
 
-    A fresh run refuses an existing folder.  A resumed run finds either
-    nothing, or an earlier attempt that stopped before its commit: such a
-    folder holds only hidden leftovers, so the new files are written to a
-    staging folder of this run, moved in, and the folder is committed.  A
-    folder that holds visible files but no success marker is refused, since
-    completing it would need its stale files deleted.
+    A fresh run refuses an existing folder.  A resumed one finds nothing, or what
+    an earlier run left when it stopped before its commit: hidden task output,
+    and perhaps some of its part files.  These may lack rows, so they are set
+    aside in a hidden subfolder, not deleted.  The new files are written to a
+    staging folder, moved in and committed; a resume that stops on the way leaves
+    nothing that the next one can't handle.  Visible files that no job writes
+    are an error.
     """
     if not (resume and fs.exists(spark, folder)):
         lines.write.mode("errorifexists").text(folder)
         return
-    stale = fs.visible_entries(spark, folder)
-    if stale:
-        raise RuntimeError(f"{folder} holds files of an uncommitted earlier run ({stale[:3]}); remove it first")
+    found = fs.visible_entries(spark, folder)
+    if foreign := [name for name in found if not name.startswith("part-")]:
+        raise RuntimeError(f"{folder} holds files that no job wrote: {foreign[:3]}")
+    if found:
+        fs.move_into(spark, folder, fs.join(folder, f"_uncommitted-{uuid.uuid4().hex}"))
     staging = fs.join(folder, f"_attempt-{uuid.uuid4().hex}")
     lines.write.mode("errorifexists").text(staging)
     fs.move_into(spark, staging, folder)
     fs.remove_own(spark, staging)
-    fs.mark_complete(spark, folder)
+    fs.mark(spark, folder)
 
 
 def read_count_file_rows(spark: SparkSession, folder: str, key: str) -> DataFrame:
@@ -98,6 +102,8 @@ def _count_and_rank(
     if not (resume and fs.is_complete(spark, top_dir)):
         rows = ranking.top_n(table, key, "freq", n).coalesce(1).sortWithinPartitions(*_ascending(key))
         _write_lines(spark, rows.select(kv_line(F.col(key), F.col("freq")).alias("value")), top_dir, resume)
+    if not fs.exists(spark, fs.join(top_dir, TOP_MARKER)):
+        fs.mark(spark, top_dir, TOP_MARKER)
     if not reuse:
         table.unpersist()
     return read_count_file_rows(spark, top_dir, key)
@@ -129,7 +135,7 @@ def trigram_job(spark: SparkSession, in_dir: str, out: str, n: int = 10, resume:
     """Trigram counts of ``key TAB text`` files into ``out``, the top ``n`` into ``out/topN``.
 
     With ``resume`` a committed ``out`` is reused and only the top list is
-    (re)made; an ``out`` left by a run stopped before its commit is completed.
+    (re)made; an ``out`` left by a run stopped before its commit is rebuilt.
     Returns the top rows as written.
     """
     ranking.check_n(n)

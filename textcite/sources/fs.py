@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from textcite.sources.text_files import SUCCESS_MARKER
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -39,9 +39,10 @@ def visible_entries(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move_into(spark: SparkSession, source: str, folder: str) -> None:
-    """Move every visible file of ``source`` into ``folder`` (same file system)."""
+    """Move every visible file of ``source`` into ``folder`` (same file system), which is made if it is missing."""
     jvm = spark.sparkContext._jvm
     hfs, src = _fs_and_path(spark, source)
+    hfs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     for status in hfs.listStatus(src):
         name = status.getPath().getName()
         if status.isFile() and not name.startswith(("_", ".")):
@@ -49,9 +50,9 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
                 raise RuntimeError(f"could not move {name} into {folder}")
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Write the empty success marker that commits ``folder``."""
-    hfs, path = _fs_and_path(spark, join(folder, SUCCESS_MARKER))
+def mark(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> None:
+    """Write an empty marker into ``folder``, by default the one that commits it."""
+    hfs, path = _fs_and_path(spark, join(folder, marker))
     hfs.create(path, False).close()
 
 
