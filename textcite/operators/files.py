@@ -71,17 +71,23 @@ def lines_per_write_day(lines: DataFrame, files: DataFrame, kind: str) -> DataFr
     return dated.groupBy("day").agg(F.sum("n").cast("long").alias("lines"))
 
 
-def rising_ids(citations: DataFrame, files: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` ids whose citations grew most from one UTC month to the next: month, rank, id, cites, gain.
+def monthly_citations(citations: DataFrame, files: DataFrame) -> DataFrame:
+    """Citations of each id in each UTC month: ``month``, ``id``, ``cites``.
 
     ``citations`` holds ``path`` and the cited ``value`` of each line, whose month is
-    that of its file's first listing.  Lines are counted per file and id before
-    they meet the listing, and an id has one row a month after that.
+    that of its file's first listing; empty ids and unlisted files don't count.
+    Lines are counted per file and id before they meet the listing, and an id
+    has one row a month after that.
     """
     per_file = citations.where("value <> ''").groupBy("path", F.col("value").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / DAY_MICROS).cast("int"))
     months = first_listings(files).select("path", F.trunc(day, "month").alias("month"))
-    monthly = per_file.join(months, "path").groupBy("month", "id").agg(F.sum("n").alias("cites"))
+    return per_file.join(months, "path").groupBy("month", "id").agg(F.sum("n").alias("cites"))
+
+
+def rising_ids(citations: DataFrame, files: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` ids whose citations grew most from one UTC month to the next: month, rank, id, cites, gain."""
+    monthly = monthly_citations(citations, files)
     earlier = Window.partitionBy("id").orderBy("month")
     follows = F.lag("month").over(earlier) == F.add_months("month", -1)
     before = F.when(follows, F.lag("cites").over(earlier)).otherwise(0)

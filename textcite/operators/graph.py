@@ -89,7 +89,7 @@ def pagerank(
     return mapping.join(ranks, "node").select("id", "rank")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, as (``u``, ``v``) with ``u != v``, each once."""
     pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -108,7 +108,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     diameter.
     """
     edges, mapping = dense_ids(edges)
-    g = materialize(_undirected(edges).select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
+    g = materialize(undirected(edges).select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
     for _ in range(max_rounds):
         large = _large_star(g)
         small = materialize(_small_star(large))

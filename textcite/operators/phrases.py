@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textcite.operators.ngrams import gram_rows
-from textcite.session import materialize
+from textcite.session import rewritten
 
 DEFAULT_MIN_FREQ = 5
 #: Up to this length phrases grow by one word in a round; from then on by up to their own length.
@@ -23,7 +23,7 @@ WORD_BY_WORD = 8
 
 def _numbered(phrases: DataFrame) -> DataFrame:
     """``phrases``, written out, each with a number of its own."""
-    return materialize(phrases).withColumn("phrase_no", F.monotonically_increasing_id())
+    return rewritten(phrases).withColumn("phrase_no", F.monotonically_increasing_id())
 
 
 def frequent_phrases(lines: DataFrame, min_freq: int = DEFAULT_MIN_FREQ, text: str = "value", word_by_word: int = WORD_BY_WORD) -> DataFrame:
@@ -38,10 +38,10 @@ def frequent_phrases(lines: DataFrame, min_freq: int = DEFAULT_MIN_FREQ, text: s
     often = F.col("freq") >= min_freq
     count = F.count(F.lit(1)).alias("freq")
 
-    numbered = materialize(lines.select(text)).withColumn("line_no", F.monotonically_increasing_id())
+    numbered = rewritten(lines.select(text)).withColumn("line_no", F.monotonically_increasing_id())
     pairs = gram_rows(numbered, 2, text, ("line_no",)).select("line_no", F.col("_pos").alias("pos"), F.lower("_gram").alias("phrase"))
     known = _numbered(pairs.groupBy("phrase").agg(count).where(often))
-    places = materialize(pairs.join(known, "phrase").select("line_no", "pos", "phrase_no"))
+    places = rewritten(pairs.join(known, "phrase").select("line_no", "pos", "phrase_no"))
     words, found = 2, [known.select("phrase", F.lit(2).alias("words"), "freq")]
     while True:
         # the phrase `more` words longer is the one here and the one that starts `more` words on
@@ -55,9 +55,9 @@ def frequent_phrases(lines: DataFrame, min_freq: int = DEFAULT_MIN_FREQ, text: s
         first = known.select(F.col("phrase_no").alias("a"), F.col("phrase").alias("head"))
         last = known.select(F.col("phrase_no").alias("b"), F.col("phrase").alias("tail"))
         phrase = F.expr("concat_ws(' ', head, substring_index(tail, ' ', -more))").alias("phrase")
-        named = materialize(counted.join(first, "a").join(last, "b").select("phrase_no", phrase, (F.lit(words) + F.col("more")).alias("words"), "freq"))
+        named = rewritten(counted.join(first, "a").join(last, "b").select("phrase_no", phrase, (F.lit(words) + F.col("more")).alias("words"), "freq"))
         found.append(named.select("phrase", "words", "freq"))
         whole = counted.where(F.col("more") == longest).select("a", "b", "more", "phrase_no")
-        places = materialize(longer.join(whole, ["a", "b", "more"]).select("line_no", "pos", "phrase_no"))
+        places = rewritten(longer.join(whole, ["a", "b", "more"]).select("line_no", "pos", "phrase_no"))
         words += longest
         known = named.where(F.col("words") == words)

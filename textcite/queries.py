@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcite.functions.tokens import label
-from textcite.operators import audit, citations, counts, files, graph, ngrams, phrases, ranking, sketches, titles, words
+from textcite.operators import audit, bursts, citations, counts, files, graph, ngrams, phrases, ranking, sketches, structure, titles, words
 from textcite.plans import search_index
 from textcite.session import work_folder
 from textcite.sources import tables as T
@@ -109,6 +109,21 @@ def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(graph.citation_edges(_edge_lines(spark, folder)))
 
 
+def citation_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each id sits in the densely linked core of the citation graph."""
+    return structure.citation_cores(graph.citation_edges(_edge_lines(spark, folder)))
+
+
+def citation_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of ids that cite each other in a circle, directly or through others."""
+    return structure.citation_cycles(graph.citation_edges(_edge_lines(spark, folder)))
+
+
+def citation_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the neighbours of each id are linked with one another."""
+    return structure.citation_clustering(graph.citation_edges(_edge_lines(spark, folder)))
+
+
 def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Citation lines per day their file was written, files arriving too late left out."""
     return files.lines_per_write_day(
@@ -122,6 +137,12 @@ def rising_papers(spark: SparkSession, folder: str) -> DataFrame:
     return files.rising_ids(lines, read_table(spark, folder, T.INPUT_FILES), TOP)
 
 
+def citation_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a paper was cited far more than usual."""
+    lines = kv_of(spark, folder, T.CITATIONS, ("value",))
+    return bursts.citation_bursts(files.monthly_citations(lines, read_table(spark, folder, T.INPUT_FILES)))
+
+
 # ---------------------------------------------------------------- titles and counts
 
 

@@ -96,3 +96,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def rewritten(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder, and read from there.
+
+    Made for loops.  A checkpoint keeps what Spark has derived about its rows, and
+    planning the next round takes longer each time; here it starts afresh.  The
+    files stay until the checkpoint folder is cleared.
+    """
+    spark, folder = df.sparkSession, work_folder(df.sparkSession, "round")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
