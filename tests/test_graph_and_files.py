@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
 
 from tests.builders import line_table
+from tests.test_plans import plan_text
 from textcite.operators import files, graph
 from textcite.sources.lines import visible_kv, visible_lines
 
@@ -48,6 +50,38 @@ def test_pagerank_matches_linear_solve(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
 
 
+@pytest.mark.parametrize("error", [0.2, 1e-3, 1e-6])
+def test_each_rank_is_within_the_error(spark, error):
+    rng = random.Random(4)
+    pairs = sorted({(str(rng.randrange(60)), str(rng.randrange(60) if i % 3 else 0)) for i in range(300)})
+    pairs = [(a, b) for a, b in pairs if a != b]
+    expected = _pagerank_by_solve(pairs)
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r.id: r.rank for r in graph.pagerank(edges, error=error, check_every=2).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[key] - value) <= error * value for key, value in expected.items())
+
+
+@pytest.mark.parametrize("error", [0, 1, -0.1, 2])
+def test_bad_errors_are_refused(spark, error):
+    with pytest.raises(ValueError):
+        graph.pagerank(_edges(spark), error=error)
+
+
+def test_pagerank_rounds_shuffle_no_edges(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted = spark.range(5000).selectExpr("id src", "id + 1 dst", "0.5D w").repartition(parts, "src").persist()
+    weighted.count()
+    state = spark.range(5000).selectExpr("id", "1D new", "0D y")
+    for _ in range(3):
+        state = graph._pagerank_round(state, weighted)
+    state.collect()
+    plan = plan_text(state)
+    # what is kept was partitioned once; each round then shuffles its sums, the first one also its start
+    assert plan.split("Initial Plan")[-1].count("ENSURE_REQUIREMENTS") <= 4
+    weighted.unpersist()
+
+
 def test_connected_components_smallest_member(spark):
     got = dict(tuple(r) for r in graph.connected_components(_edges(spark)).collect())
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e"}

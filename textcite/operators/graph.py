@@ -7,6 +7,7 @@ an unbounded plan nor loses work when an executor goes away.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +39,7 @@ def citation_edges(edges: DataFrame) -> DataFrame:
     return kept.select(F.col("key").alias("src"), F.col("value").alias("dst")).distinct()
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-12,
-    check_every: int = 10,
-    max_rounds: int = 100,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, error: float = 1e-12, check_every: int = 10) -> DataFrame:
     """PageRank of every node of ``edges`` (``src``, ``dst``): ``id``, ``rank``.
 
     The ranks solve r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) +
@@ -53,42 +48,45 @@ def pagerank(
     to the solution y of y = 1/N + d * sum over u->v of y(u)/out(u), which
     needs no global sum inside the loop; r = y / sum(y) at the end.
 
-    Every ``check_every`` iterations y is checkpointed and the L1 change
-    since the previous checkpoint is measured; the loop ends when it falls
-    below ``tolerance`` times sum(y).
+    y is summed up from what arrives over 0, 1, 2, ... edges.  Once at most m/N
+    arrives anywhere, no y is more than the share m too small, so the loop ends
+    when every rank is within the relative ``error``.  The edges are partitioned by
+    source once and kept; a round shuffles only what arrives, summed by node.
     """
+    if not 0 < error < 1:
+        raise ValueError(f"error must lie between 0 and 1, got {error!r}")
     edges, mapping = dense_ids(edges)
     nodes = mapping.select(F.col("node").alias("id"))
     n = nodes.count()
     if n == 0:
         return mapping.select("id", F.lit(0.0).alias("rank"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = materialize(
-        edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
-    )
-    base = 1.0 / n
-    # every node sends itself a zero share, so nodes without in-edges keep a row
-    zero_shares = nodes.select(F.col("id").alias("dst"), F.lit(0.0).alias("share"))
-    y = materialize(nodes.select("id", F.lit(base).alias("y")))
-    for _ in range(max_rounds):
-        previous = y
+    weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
+    # a link of no weight to itself carries on what a node has received so far
+    weighted = weighted.union(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0)))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = materialize(weighted).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    state = materialize(nodes.select("id", F.lit(1.0 / n).alias("new"), F.lit(0.0).alias("y")))
+    most = 1.0
+    while most > error / (1 + error):
         for _ in range(check_every):
-            shares = y.join(weighted, y["id"] == weighted["src"]).select("dst", (F.col("y") * F.col("w")).alias("share"))
-            flow = shares.unionByName(zero_shares).groupBy("dst").agg(F.sum("share").alias("in_flow"))
-            y = flow.select(F.col("dst").alias("id"), (F.lit(base) + F.col("in_flow")).alias("y"))
-        y = materialize(y)
-        change = previous.join(y.withColumnRenamed("y", "y_new"), "id").agg(
-            F.sum(F.abs(F.col("y_new") - F.col("y"))).alias("change"), F.sum("y_new").alias("total")
-        ).first()
-        if change["change"] <= tolerance * change["total"]:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds * check_every} iterations")
-    total = y.agg(F.sum("y")).scalar()
-    ranks = y.select(F.col("id").alias("node"), (F.col("y") / total).alias("rank"))
+            state = _pagerank_round(state, weighted)
+        state = materialize(state)
+        most = state.agg(F.max("new")).first()[0] * n
+    weighted.unpersist()
+    total = state.agg(F.sum(F.col("y") + F.col("new"))).first()[0]
+    ranks = state.select(F.col("id").alias("node"), ((F.col("y") + F.col("new")) / total).alias("rank"))
     return mapping.join(ranks, "node").select("id", "rank")
 
 
+def _pagerank_round(state: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Pass on what was ``new`` at each node ``id`` and add it to its ``y``."""
+    kept = F.when(F.col("w") == 0, F.col("y") + F.col("new")).otherwise(0.0)
+    passed = state.join(weighted, state["id"] == weighted["src"]).groupBy("dst")
+    sums = passed.agg(F.sum(F.col("new") * F.col("w")).alias("new"), F.sum(kept).alias("y"))
+    return sums.select(F.col("dst").alias("id"), "new", "y")
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, as (``u``, ``v``) with ``u != v``, each once."""
     pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))

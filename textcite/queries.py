@@ -104,6 +104,11 @@ def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank(graph.citation_edges(_edge_lines(spark, folder)))
 
 
+def citation_pagerank_within(spark: SparkSession, folder: str, error: float = 0.000001) -> DataFrame:
+    """PageRank of every id, each within the relative ``error`` of its exact rank."""
+    return graph.pagerank(graph.citation_edges(_edge_lines(spark, folder)), error=error)
+
+
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected component (smallest member id) of every id, ignoring edge direction."""
     return graph.connected_components(graph.citation_edges(_edge_lines(spark, folder)))
