@@ -44,7 +44,7 @@ def test_small_payloads_are_never_revisits(spark, scratch_dir):
 
 
 def test_streams_of_many_members_are_inflated_whole():
-    records = [warc_files.record(i, "u", bytes([65 + i]) * i * 1000, None, False) for i in range(9)]
+    records = [warc_files.record(i, "u", bytes([65 + i]) * i * 1000, None, False, "2024-01-01T00:00:00Z") for i in range(9)]
     packed = b"".join(zlib.compress(r, 6, wbits=31) for r in records)
     pieces = (packed[at : at + 7] for at in range(0, len(packed), 7))
     assert list(warc_files.split_records(warc_files.inflate(pieces))) == records

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -33,6 +34,18 @@ def test_token_files_hold_every_document_in_id_order(spark, scratch_dir):
     assert sum(r.n_tokens for r in manifest.collect()) == start
 
 
+def test_random_texts_are_cut_as_the_tokenizer_cuts_them():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(FOLDER, "byte_bpe_50k.json")
+    library, (codes, size) = Tokenizer.from_file(file), token_files._encoder(file, 2)
+    rng = random.Random(12)
+    pieces = ["<|endoftext|>", "<|", " ", " ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "a", "the", "don't", "'ll", "1", "é", "中", "😀", "\x1c", "."]
+    made_up = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
+    for text, data in zip(made_up, codes(made_up)):
+        assert np.frombuffer(data, f"<u{size}").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_of_no_documents_and_of_null_and_repeated_ids(spark, scratch_dir):
     file = os.path.join(FOLDER, "byte_bpe_50k.json")
     token_files.write_token_files(documents(spark).limit(0), f"{scratch_dir}/none", file, 2)

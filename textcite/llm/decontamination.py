@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textcite.llm.batches import broadcast_if_small
+from textcite.llm.batches import ROW_KEY, broadcast_if_small, keyed
 from textcite.session import materialize
 
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
@@ -90,6 +90,10 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The rows of ``docs`` that hold none of ``items``, with all their columns."""
-    found = find_items(docs, items, containment).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold none of ``items``, with all their columns.
+
+    Each row is judged by its own text, also if its id is null or repeated.
+    """
+    rows = keyed(docs)
+    found = find_items(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, containment).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(found, ROW_KEY, "left_anti").select(*docs.columns)

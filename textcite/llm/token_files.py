@@ -32,17 +32,20 @@ NULL_ID = -(2**63)
 # The tokenizer cuts a text at white space before it codes the parts.  Texts
 # whose only white space is a single blank or line feed between words are cut
 # alike by a plain split; other texts take the tokenizer's own rule, or are
-# coded whole if they hold rarer white space or control characters.
+# coded whole if they hold rarer white space, control characters or one of the
+# tokens that the tokenizer cuts out before all else.
 _RARE = r"\x00-\x08\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u2060\u3000\ufeff"
 _IS_RARE = re.compile(f"[{_RARE}]")
 _CHUNK = re.compile(r" ?[^\t\n ]+|[\t\n ]+(?![^\t\n ])|[\t\n ]")
 _JOINED = 2000
 
 
-def _chunks(text: str) -> list[str]:
+def _chunks(text: str, added: tuple[str, ...] = ()) -> list[str]:
     """Chunks: a word after a blank, a line feed with or without a word after it, or a blank with any text."""
     if not text:
         return []
+    if any(token in text for token in added):
+        return [" " + text]
     words = words_and_breaks(text)
     if words:
         return ["\n" + words[0], *words[1:]]
@@ -81,7 +84,8 @@ def _encoder(tokenizer_file: str, end_id: int) -> tuple[ChunkCodes, int]:
                 start = stop
         return [codes[c] for c in chunks]
 
-    return ChunkCodes(_chunks, code), dtype.itemsize
+    added = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return ChunkCodes(lambda text: _chunks(text, added), code), dtype.itemsize
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -13,6 +13,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -43,17 +44,17 @@ def _page_of(name: str | None) -> int | None:
     return int(number) if number else None
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, is_revisit: bool) -> bytes:
-    """A response record, or a revisit record that leaves the payload out."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, is_revisit: bool, date: str) -> bytes:
+    """A response record, or a revisit record that leaves the payload out; ``date`` is when it was written, in UTC."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if is_revisit else http + payload
     lines = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if is_revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}",
+        "WARC/1.1", f"WARC-Type: {'revisit' if is_revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}", f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join((url or '').split())}", f"WARC-Payload-Digest: sha1:{digest(payload)}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
     if is_revisit:
-        lines[3:3] = [f"WARC-Refers-To: {_name(refers_to)}", f"WARC-Profile: {PROFILE}"]
+        lines[4:4] = [f"WARC-Refers-To: {_name(refers_to)}", f"WARC-Profile: {PROFILE}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -131,6 +132,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     all responses.  Null html is an empty payload.  Rows that share the
     smallest id are responses each; a null id comes after all others.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
     keyed = rows.select("page_id", F.sha1("html").alias("sha1"), F.octet_length("html").alias("size")).where(F.col("size") >= least_bytes)
@@ -145,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
                 files, path = open_folder(f"{folder}/whole")
                 out, stream = files.open_output_stream(f"{path}/{name}", compression=None), zlib.compressobj(LEVEL, wbits=31)
             for page_id, url, text, refers_to in zip(*(batch.column(k).to_pylist() for k in ("page_id", "url", "html", "refers_to"))):
-                out.write(stream.compress(record(page_id, url, text.encode(), refers_to, refers_to is not None and refers_to != page_id)))
+                out.write(stream.compress(record(page_id, url, text.encode(), refers_to, refers_to is not None and refers_to != page_id, date)))
             n += batch.num_rows
         if out is not None:
             out.write(stream.flush())
