@@ -94,3 +94,19 @@ def test_copies_of_a_page_do_not_make_its_text_template(spark):
     found = {r.page_id: r.text for r in site_style_tree.extract_text(pages(spark, many + few)).collect()}
     assert [found[i] for i in range(100)] == [f"Text {max(0, i - 90)}" for i in range(100)]
     assert [found[i] for i in range(100, 120)] == [f"Menu\nText {i % 4}" for i in range(100, 120)]
+
+
+def test_pages_in_a_form_and_teasers_beside_the_article():
+    assert site_style_tree.main_text("<body><form id=f><div><h1>A</h1><p>B</div></form><form><p>Mail</form>") == "A\nB"
+    page = "<body><div class='header-nav-bar'>Menu</div><div><p>A</div><ul class=comment-list><li>Me too</ul><div class=site-footer>x</div>"
+    assert site_style_tree.main_text(page) == "A"
+    teasers = "<article><h2>Next</h2><p>Read on</article>"
+    assert site_style_tree.main_text(f"<body>{teasers}<article><h1>A</h1><p>B</article>{teasers}") == "A\nB"
+    assert site_style_tree.main_text("<body><article><p>A</article><article><p>B</article>") == "A\nB"
+
+
+def test_menus_and_footers_are_measured_as_template(spark):
+    html = "<body><nav class=n><p>Home</nav><div class=y><p>Text %d</p></div><footer>About us</footer>"
+    rows = [(i, f"http://a.example/{i}", html % i) for i in range(9)]
+    found = site_style_tree.template_branches(pages(spark, rows).selectExpr("'a' host", "html")).collect()
+    assert [sorted(path.rpartition("/")[2] for path in r.paths) for r in found] == [["footer.", "nav.n"]]

@@ -23,10 +23,12 @@ from textcite.llm.batches import broadcast_if_small, slices, stored
 
 #: Branches whose importance (0 to 1) is lower are left out, if at least so many different pages of the site have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 5
-BROADCAST_ROWS = 1_000_000
+#: Sites whose template branches are sent to all tasks, at most; a site has a few dozen.
+BROADCAST_ROWS = 50_000
 
 # Elements without text of their own, or that never hold the article.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+WITHOUT_TEXT = frozenset("head script style template iframe svg canvas audio video".split())
 LEFT_OUT = frozenset(
     "head script style noscript template iframe svg nav header footer aside form button select textarea dialog menu object canvas audio video".split()
 )
@@ -36,6 +38,8 @@ SIDE_WORDS = frozenset(
     "breadcrumbs sidebar aside footer header masthead comment comments disqus reply replies share social related newsletter subscribe popup modal "
     "login search widget complementary contentinfo".split()
 )
+# Words that say where such a branch is, or how it is built.
+PLACE_WORDS = frozenset("site bar list section container wrapper wrap inner box block area global top bottom left right".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split()
 )
@@ -50,16 +54,18 @@ BORDERS = frozenset("ul ol dl table article main section body html div".split())
 
 # They hold the article, whatever their classes say of the page ("has-sidebar", "no-comments").
 PAGE_PARTS = frozenset("html body main article".split())
+HEADS_ARTICLE = frozenset("main article h1".split())
 
 
 def _names_side(label: str) -> bool:
-    """Whether a class, id or role consists of side words, as "ad", "cookie-notice" or "sidebar_2" do.
+    """Whether a class, id or role names a side branch, as "ad", "cookie-notice" or "site-footer" do.
 
-    One that only contains such a word ("post social-post") says too little;
+    One that has other words too ("post social-post") says too little;
     what the branch holds on the site's pages decides then.
     """
     words = re.findall("[^\\W\\d_]+", label.lower())
-    return bool(words) and SIDE_WORDS.issuperset(words)
+    named = set(words) - PLACE_WORDS
+    return bool(named) and SIDE_WORDS.issuperset(named)
 
 
 class Element:
@@ -88,6 +94,9 @@ class TreeBuilder(HTMLParser):
             if tag == "br":
                 self.open[-1].parts.append(" ")
             return
+        if tag in HEADS_ARTICLE:  # some sites wrap the whole page in a form
+            for element in self.open:
+                element.is_side &= element.name != "form"
         labels = [value for name, value in attrs if name in ("class", "id", "role") and value]
         is_side = tag in LEFT_OUT or tag not in PAGE_PARTS and any(map(_names_side, labels))
         element = Element(tag, f"{self.open[-1].path}/{tag}.{re.sub('[0-9]+', '', ' '.join(labels))}", is_side)
@@ -129,10 +138,16 @@ def _articles(element: Element) -> list[Element]:
     return found
 
 
+def _has_title(element: Element) -> bool:
+    """Whether a heading of the first order is in the element, outside its side branches."""
+    return element.name == "h1" or any(_has_title(part) for part in element.parts if isinstance(part, Element) and not part.is_side)
+
+
 def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
     """Text of the page's article, without side branches and those whose style path is in ``template``.
 
-    A page without an article element is read whole.  White space inside a
+    A page without an article element is read whole; of several articles the
+    only one with a main heading is taken, as the others announce other pages.  White space inside a
     block becomes one blank, and blocks stand on lines of their own.
     """
     root = parse(html)
@@ -152,14 +167,19 @@ def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
         else:
             blocks[-1].append(" ")
 
-    for article in _articles(root) or [root]:
+    articles = _articles(root) or [root]
+    titled = [article for article in articles if _has_title(article)] if len(articles) > 1 else []
+    for article in titled if len(titled) == 1 else articles:
         walk(article)
     lines = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 
 def branches(html: str) -> list[tuple[str, int, int]]:
-    """Each style path of the page with hashes of its presentation (the parts' styles) and its content."""
+    """Each style path of the page with hashes of its presentation (the parts' styles) and its content.
+
+    Side branches are measured like others, but don't count as content of the branch they are in.
+    """
     found: dict[str, list] = {}
 
     def walk(element: Element) -> str:
@@ -167,7 +187,10 @@ def branches(html: str) -> list[tuple[str, int, int]]:
         for part in element.parts:
             if isinstance(part, str):
                 texts.append(part)
-            elif not part.is_side:
+            elif part.is_side:
+                if part.name not in WITHOUT_TEXT:
+                    walk(part)
+            else:
                 texts.append(walk(part))
                 if not styles or styles[-1] != part.path:
                     styles.append(part.path)
