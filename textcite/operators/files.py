@@ -48,7 +48,7 @@ def late_by_watermark(files: DataFrame, kind: str, allowed_micros: int = DAY_MIC
     listing (one row per file), never over the lines, and without a global
     single-task window.
     """
-    first = first_listings(files.where(F.col("kind") == kind)).select(
+    first = first_listings(files).where(F.col("kind") == kind).select(
         "path", "modified_at", "arrived_at",
         F.unix_micros("arrived_at").alias("_arr"), F.unix_micros("modified_at").alias("_mod"),
     )
