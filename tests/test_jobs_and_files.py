@@ -140,7 +140,7 @@ def test_resume_refuses_a_folder_of_other_files(spark, scratch_dir):
 def test_only_top_lists_of_jobs_are_skipped(spark, scratch_dir):
     plain = write_files(os.path.join(scratch_dir, "plain"), {"a": b"1\t2\n", "topN/b": b"3\t2\n", "x/topN/c": b"4\t2\n"})
     assert read_text_lines(spark, plain).count() == 3
-    out = os.path.join(scratch_dir, "out")
+    out = os.path.join(scratch_dir, "out é 1")
     jobs.citation_job(spark, plain, out, n=3)
     assert [r.line for r in read_text_lines(spark, out).collect()] == ["2\t3"]
     assert read_text_lines(spark, os.path.join(out, "topN")).count() == 1

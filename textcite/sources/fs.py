@@ -24,6 +24,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/" + SUCCESS_MARKER)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and encoded characters, as Spark names the files it reads."""
+    hfs, hpath = _fs_and_path(spark, path)
+    return hfs.makeQualified(hpath).toUri().toString()
+
+
 def join(folder: str, name: str) -> str:
     """``folder/name`` for any file-system URI."""
     return folder.rstrip("/") + "/" + name
