@@ -401,3 +401,13 @@ PAPER_CATALOGUE_SQL = f"""WITH {_TITLES}, {_CITATIONS}, {_kv("paper_lines", "pap
 SELECT id, coalesce(list_sort(list(DISTINCT title) FILTER (title IS NOT NULL)), []) AS titles,
        sum(abstracts)::BIGINT, sum(words)::BIGINT, sum(refs)::BIGINT, sum(cited_by)::BIGINT
 FROM parts WHERE id <> '' GROUP BY id"""
+
+CITATION_EDGES_SQL = f"""WITH {_CITATIONS}, listed AS (
+  SELECT path, arg_min(modified_at, (arrived_at, modified_at)) AS written FROM input_files GROUP BY path
+), edges AS (
+  SELECT path, trim(key, ' ') AS a, trim(value, ' ') AS b FROM cit
+  WHERE has_tab AND regexp_full_match(trim(key, ' '), '[0-9]+') AND regexp_full_match(trim(value, ' '), '[0-9]+')
+)
+SELECT coalesce(nullif(ltrim(a, '0'), ''), '0') AS citing, coalesce(nullif(ltrim(b, '0'), ''), '0') AS cited,
+       count(*) AS lines, min(written) AS first_written
+FROM edges LEFT JOIN listed USING (path) GROUP BY 1, 2"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textcite.functions.tokens import label
 from textcite.operators import audit, bursts, citations, counts, files, graph, ngrams, phrases, ranking, sketches, structure, titles, words
-from textcite.plans import search_index
+from textcite.plans import edge_table, search_index
 from textcite.session import work_folder
 from textcite.sources import tables as T
 from textcite.sources.lines import kv_pieces, once, text_rows
@@ -114,6 +114,13 @@ def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(graph.citation_edges(_edge_lines(spark, folder)))
 
 
+def citation_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """All distinct citation edges with their number of lines and first date, as written by the edge job."""
+    out = work_folder(spark, "edges")
+    edge_table.write_edges(read_table(spark, folder, T.CITATIONS), read_table(spark, folder, T.INPUT_FILES), out, f"{out}-rejected")
+    return spark.read.parquet(out)
+
+
 def citation_cores(spark: SparkSession, folder: str) -> DataFrame:
     """How deep each id sits in the densely linked core of the citation graph."""
     return structure.citation_cores(graph.citation_edges(_edge_lines(spark, folder)))
