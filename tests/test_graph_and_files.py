@@ -62,6 +62,17 @@ def test_each_rank_is_within_the_error(spark, error):
     assert all(abs(got[key] - value) <= error * value for key, value in expected.items())
 
 
+def test_few_rounds_give_exact_ranks(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = sorted({(str(a), str(b)) for a in range(80) for b in rng.sample(range(80), 12) if a != b})
+    rounds, one_round = [], graph._pagerank_round
+    monkeypatch.setattr(graph, "_pagerank_round", lambda *tables: rounds.append(1) or one_round(*tables))
+    got = {r.id: r.rank for r in graph.pagerank(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert got == pytest.approx(_pagerank_by_solve(pairs), rel=1e-11)
+    # amounts that shrink to 0.85 of themselves each round would take 170 rounds
+    assert len(rounds) <= 40
+
+
 @pytest.mark.parametrize("error", [0, 1, -0.1, 2])
 def test_bad_errors_are_refused(spark, error):
     with pytest.raises(ValueError):
