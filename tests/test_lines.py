@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.builders import line_table
+from textcite.sources import lines
 from textcite.sources.lines import visible_kv, visible_lines
 
 
@@ -49,3 +50,12 @@ def test_kv_split_at_first_tab(spark):
         ("", "", False),
         ('"q"', " x ", True),
     ]
+
+
+def test_dealt_lines_are_the_visible_ones_in_more_tasks(spark, monkeypatch):
+    rows = [(f"f{i % 3}", i, f"{i}\t{i % 7}") for i in range(100)]
+    raw = spark.createDataFrame(rows + rows[:40], "path string, byte_offset long, line string")
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    found = lines.dealt_kv(raw)
+    assert found.rdd.getNumPartitions() == 14
+    assert sorted(found.collect()) == sorted(lines.visible_kv(raw).collect())

@@ -15,7 +15,7 @@ from textcite.operators import audit, bursts, citations, counts, files, graph, n
 from textcite.plans import edge_table, search_index
 from textcite.session import work_folder
 from textcite.sources import tables as T
-from textcite.sources.lines import kv_pieces, once, text_rows
+from textcite.sources.lines import dealt_kv, kv_pieces, once, text_rows
 from textcite.sources.tables import kv_of, lines_of, read_table
 
 TOP = 10
@@ -65,7 +65,7 @@ def self_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Citation edges listed on more than one line."""
-    return citations.duplicate_citations(kv_of(spark, folder, T.CITATIONS, ("key", "value", "has_tab"), "has_tab"))
+    return citations.duplicate_citations(dealt_kv(read_table(spark, folder, T.CITATIONS), where="has_tab"))
 
 
 def dangling_citations(spark: SparkSession, folder: str) -> DataFrame:
