@@ -145,7 +145,7 @@ def windowed_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rising_papers(spark: SparkSession, folder: str) -> DataFrame:
     """For each month the 10 papers whose citations grew most over the month before."""
-    lines = kv_of(spark, folder, T.CITATIONS, ("value",))
+    lines = dealt_kv(read_table(spark, folder, T.CITATIONS), ("value",))
     return files.rising_ids(lines, read_table(spark, folder, T.INPUT_FILES), TOP)
 
 
