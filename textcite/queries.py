@@ -96,7 +96,7 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     edge = "has_tab AND key <> '' AND value <> '' AND key <> value"
-    return kv_of(spark, folder, T.CITATIONS, ("key", "value", "has_tab"), edge)
+    return dealt_kv(read_table(spark, folder, T.CITATIONS), where=edge)
 
 
 def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
